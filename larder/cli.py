@@ -43,7 +43,7 @@ def run(spark: SparkSession, mode: str, root: str, **options):
         store = None
         if options.get("jdbc_url"):
             store = JdbcStore(spark, options["jdbc_url"], options.get("jdbc_properties"),
-                              ping_sql=options.get("ping_sql", "SELECT 1"))
+                              ping_sql=options.get("ping_sql", "SELECT 1 AS ok"))
         results = {}
         for table in options.get("tables") or ["drivers", "restaurants"]:
             source = read_table(spark, root, table)

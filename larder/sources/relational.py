@@ -56,7 +56,7 @@ class JdbcStore:
     """A JDBC database.  ``properties`` carries user, password and driver."""
 
     def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None,
-                 ping_sql: str = "SELECT 1", batch_size: int = 1000):
+                 ping_sql: str = "SELECT 1 AS ok", batch_size: int = 1000):
         self.spark, self.url = spark, url
         self.properties = dict(properties or {})
         self.ping_sql, self.batch_size = ping_sql, batch_size
