@@ -67,7 +67,9 @@ def parse_lines(lines: DataFrame, system: str, entity: str) -> DataFrame:
     classify each as loaded or rejected (``reason`` null when loaded)."""
     ddl = ENTITY_SCHEMAS[(system, entity)]
     sel = lines.filter((F.col("system") == system) & (F.col("entity") == entity))
-    sel = sel.dropDuplicates(["file_name", "line_no"])
+    # Rows sharing (file_name, line_no) are copies of one line, so a plain
+    # distinct keeps one of each as a hash aggregate.
+    sel = sel.distinct()
     parsed = F.from_json(F.col("record"), ddl + ", _corrupt_record string", JSON_OPTIONS)
     reason = (F.when(~is_object_text(F.col("record")), F.lit("malformed"))
                .when(F.col("_j._corrupt_record").isNotNull(), F.lit("type")))

@@ -32,7 +32,7 @@ def late_arrivals(orders: DataFrame, lateness_minutes: float = 120.0) -> DataFra
     lag_micros = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("dt_current_timestamp"))
     return (orders.filter(lag_micros > F.lit(int(lateness_minutes * 60_000_000)))
             .select("order_id", "dt_current_timestamp", "order_date", lag.alias("lag_minutes"))
-            .dropDuplicates(["order_id", "dt_current_timestamp"]))
+            .distinct())
 
 
 def first_restaurants(restaurants: DataFrame) -> DataFrame:
@@ -82,19 +82,24 @@ def orphan_keys(orders: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Order references that match no parent value, one row per order and column.
 
     ``parents`` maps each reference column to a one-column frame of parent
-    values.  Each check is an anti-join against the distinct parent values.
+    values.  The deduplicated orders are computed once and unpivoted into
+    (order_id, key_column, key_value) rows; the parents are unioned into one
+    set of (key_column, key_value); a single anti-join finds the orphans.
+    Values compare as text, exactly.
     """
+    refs = list(parents)
     o = order_dedup(orders)
-    parts = []
+    pairs = F.explode(F.array(*[F.struct(F.lit(r).alias("key_column"),
+                                         F.col(r).cast("string").alias("key_value")) for r in refs]))
+    keys = (o.select("order_id", pairs.alias("_k")).select("order_id", "_k.key_column", "_k.key_value")
+            .filter(F.col("key_value").isNotNull()))
+    values = None
     for ref, parent in parents.items():
-        values = parent.select(F.col(parent.columns[0]).alias(ref)).filter(F.col(ref).isNotNull()).distinct()
-        miss = o.select("order_id", ref).filter(F.col(ref).isNotNull()).join(values, ref, "left_anti")
-        parts.append(miss.select("order_id", F.lit(ref).alias("key_column"),
-                                 F.col(ref).cast("string").alias("key_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        v = parent.select(F.lit(ref).alias("key_column"),
+                          F.col(parent.columns[0]).cast("string").alias("key_value"))
+        values = v if values is None else values.unionByName(v)
+    values = values.filter(F.col("key_value").isNotNull()).distinct()
+    return keys.join(values, ["key_column", "key_value"], "left_anti").select("order_id", "key_column", "key_value")
 
 
 def restaurant_daily(orders: DataFrame) -> DataFrame:

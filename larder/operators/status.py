@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions import draws, text
+from larder.functions import draws, temporal, text
 
 # The delivery process, in order; an order's step is its position here (1..9).
 STATUSES = [
@@ -51,13 +51,22 @@ def clean(feed: DataFrame) -> DataFrame:
 
 
 def current_status(cleaned: DataFrame) -> DataFrame:
-    """Latest status per order by event time; ties go to the later step."""
-    latest = F.max_by(F.struct("status", "timestamp"),
-                      F.struct("timestamp", status_step(F.col("status"))))
-    return (cleaned.groupBy("order_id")
-            .agg(latest.alias("_l"), F.count(F.lit(1)).alias("events"))
-            .select("order_id", F.col("_l.status").alias("status"),
-                    F.col("_l.timestamp").alias("status_time"), "events"))
+    """Latest status per order by event time; ties go to the later step.
+
+    The ordering key (event time, step) is packed into one long, microseconds
+    since the epoch times 16 plus the step, so the per-order maximum is a
+    fixed-width hash aggregate with partial aggregation; status and time are
+    unpacked from it afterwards.
+    """
+    micros = F.timestamp_diff("MICROSECOND", temporal.epoch(), F.col("timestamp"))
+    packed = micros * 16 + status_step(F.col("status"))
+    best = (cleaned.groupBy("order_id")
+            .agg(F.max(packed).alias("_best"), F.count(F.lit(1)).alias("events")))
+    names = F.array(*[F.lit(s) for s in STATUSES])
+    step = F.pmod(F.col("_best"), F.lit(16)).cast("int")
+    when = F.timestamp_add("MICROSECOND", F.floor(F.col("_best") / 16), temporal.epoch())
+    return best.select("order_id", F.element_at(names, step).alias("status"),
+                       when.alias("status_time"), "events")
 
 
 def delivery_durations(cleaned: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def _read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
 # Document feed ---------------------------------------------------------------
 
 def document_feed(spark: SparkSession, source: str, target: str, checkpoint: str,
-                  files_per_trigger: int | None = 1, available_now: bool = True):
+                  files_per_trigger: int | None = None, available_now: bool = True):
     """Append every user document of the feed to ``target`` exactly once."""
     stream = _source(spark, source, USER_DOCS, files_per_trigger)
     writer = (stream.writeStream.format("parquet").option("path", target)
@@ -86,7 +86,7 @@ ORDER_LOG_SCHEMA = FOOD_ORDERS
 
 
 def order_feed_dedup(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                     files_per_trigger: int | None = 1, available_now: bool = True):
+                     files_per_trigger: int | None = None, available_now: bool = True):
     """Emit each order once, at its first landing, despite later redeliveries.
 
     Within a micro-batch the earliest copy per order is kept; across batches
@@ -116,7 +116,7 @@ STATUS_EVENTS = "order_id string, status string, timestamp timestamp_ntz"
 
 
 def order_status_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                        late_hours: int = 49, files_per_trigger: int | None = 1,
+                        late_hours: int = 49, files_per_trigger: int | None = None,
                         available_now: bool = True):
     """Keep every order's status events once, however often they are re-sent.
 
@@ -150,7 +150,7 @@ HOURLY_LOG_SCHEMA = "order_id string, window_start timestamp_ntz"
 
 
 def hourly_orders_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                         late_hours: int = 75, files_per_trigger: int | None = 1,
+                         late_hours: int = 75, files_per_trigger: int | None = None,
                          available_now: bool = True):
     """Record each order once in the hour window of its order time.
 
@@ -181,7 +181,7 @@ def read_hourly_orders(spark: SparkSession, log_path: str) -> DataFrame:
 # Landing lines into typed bronze tables ---------------------------------------------
 
 def landing_ingest(spark: SparkSession, source: str, bronze: str, checkpoint: str,
-                   files_per_trigger: int | None = 1, available_now: bool = True):
+                   files_per_trigger: int | None = None, available_now: bool = True):
     """Parse landing lines per entity into typed bronze tables, quarantining
     unreadable lines; a line repeated in a file is written once.
 

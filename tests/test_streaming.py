@@ -62,14 +62,14 @@ def same(a, b):
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_order_feed_dedup(spark, scale):
     base = in_two_runs(spark, "food_orders", "dt_current_timestamp",
-                       lambda src, b: feeds.order_feed_dedup(spark, src, f"{b}/log", f"{b}/cp"), scale)
+                       lambda src, b: feeds.order_feed_dedup(spark, src, f"{b}/log", f"{b}/cp", files_per_trigger=1), scale)
     same(feeds.read_first_orders(spark, f"{base}/log"),
          orders.order_dedup(read_table(spark, data_dir(scale), "food_orders")))
 
 
 def test_document_feed(spark):
     base = in_two_runs(spark, "user_docs", "dt_current_timestamp",
-                       lambda src, b: feeds.document_feed(spark, src, f"{b}/target", f"{b}/cp"))
+                       lambda src, b: feeds.document_feed(spark, src, f"{b}/target", f"{b}/cp", files_per_trigger=1))
     out = feeds.read_documents(spark, f"{base}/target")
     same(out, read_table(spark, data_dir("odd"), "user_docs"))
     assert out.select("_id").distinct().count() == out.count()
@@ -78,14 +78,14 @@ def test_document_feed(spark):
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_order_status_stream(spark, scale):
     base = in_two_runs(spark, "order_status", "dt_current_timestamp",
-                       lambda src, b: feeds.order_status_stream(spark, src, f"{b}/log", f"{b}/cp"), scale)
+                       lambda src, b: feeds.order_status_stream(spark, src, f"{b}/log", f"{b}/cp", files_per_trigger=1), scale)
     expected = status.current_status(status.clean(read_table(spark, data_dir(scale), "order_status")))
     same(feeds.read_current_status(spark, f"{base}/log"), expected)
 
 
 def test_hourly_orders_stream(spark):
     base = in_two_runs(spark, "food_orders", "dt_current_timestamp",
-                       lambda src, b: feeds.hourly_orders_stream(spark, src, f"{b}/log", f"{b}/cp"), "sf0.01")
+                       lambda src, b: feeds.hourly_orders_stream(spark, src, f"{b}/log", f"{b}/cp", files_per_trigger=1), "sf0.01")
     o = orders.distinct_orders(read_table(spark, data_dir("sf0.01"), "food_orders"))
     start = F.timestamp_add("HOUR", F.hour("order_date"), F.to_date("order_date").cast("timestamp_ntz"))
     expected = (o.groupBy(start.alias("window_start")).agg(F.count(F.lit(1)).alias("orders"))
@@ -99,7 +99,7 @@ def test_landing_ingest(spark):
     lines = read_table(spark, root, "landing_records").withColumn(
         "_t", F.to_timestamp(F.substring(F.element_at(F.split("file_name", "/"), -1), 1, 19), "yyyy_MM_dd_HH_mm_ss"))
     base = in_two_runs(spark, None, "_t",
-                       lambda src, b: feeds.landing_ingest(spark, src, f"{b}/bronze", f"{b}/cp"), df=lines)
+                       lambda src, b: feeds.landing_ingest(spark, src, f"{b}/bronze", f"{b}/cp", files_per_trigger=1), df=lines)
     got = {(r.system, r.entity): (r.loaded, r.rejected) for r in feeds.landing_counts(spark, f"{base}/bronze").collect()}
     raw = read_table(spark, root, "landing_records")
     for system, entity in landing_ops.ENTITY_SCHEMAS:
