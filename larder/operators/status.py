@@ -31,7 +31,8 @@ STATUSES = [
 def canonical_status(status: Column) -> Column:
     """The canonical name of a status text, ignoring case and white space; null if unknown."""
     lookup = F.create_map(*[x for s in STATUSES for x in (F.lit(s.lower()), F.lit(s))])
-    return F.try_element_at(lookup, F.lower(text.collapse_spaces(status)))
+    exact = F.when(status.isin(*STATUSES), status)
+    return F.coalesce(exact, F.try_element_at(lookup, F.lower(text.collapse_spaces(status))))
 
 
 def status_step(status: Column) -> Column:

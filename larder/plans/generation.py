@@ -292,3 +292,19 @@ def seed_documents(spark: SparkSession, root: str) -> DataFrame:
     """One run of users and payments appended to the document collections (documents mode)."""
     from larder import cli
     return cli.run(spark, "documents", root, target=None, rows=None, seed=DEFAULT_SEED, run_time=None)
+
+
+# Reference SQL (DuckDB) for the jobs whose result is fixed by their input.
+BATCH_AUDIT_SQL = """
+SELECT count(*) AS row_count,
+       ['order_id', 'user_id', 'restaurant_cnpj', 'menu_id', 'driver_license_number', 'order_date',
+        'total_amount', 'payment_id', 'dt_current_timestamp'] AS columns,
+       count(*) = 0 AS is_empty, CAST(NULL AS VARCHAR) AS sample
+FROM food_orders
+"""
+
+SQL_OVER_FRAME_SQL = "SELECT * FROM restaurants"
+
+STAMP_BATCH_SQL = """
+SELECT * REPLACE (TIMESTAMP '2027-01-01 12:30:45.123' AS dt_current_timestamp) FROM drivers
+"""

@@ -170,7 +170,10 @@ def merge_orders(spark: SparkSession, batch: DataFrame, lake_table: str) -> int:
         present = spark.read.schema(FOOD_ORDERS + ", order_day date").parquet(lake_table) \
             .select("order_day", "order_id")
         first = first.join(present, ["order_day", "order_id"], "left_anti")
-    new = cut_lineage(first.select(*order_ops.ORDER_COLUMNS, "order_day"))
+    # Range-partitioned on (order_day, order_id): each task writes a few
+    # contiguous days, and a large day is split across tasks.
+    new = cut_lineage(first.select(*order_ops.ORDER_COLUMNS, "order_day")
+                      .repartitionByRange("order_day", "order_id"))
     inserted = new.count()
     write_parquet(new, lake_table, mode="append", partition_by=["order_day"])
     return inserted

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from larder.plans import api, documents, orders, relational, warehouse
+from larder.plans import api, documents, generation, orders, relational, warehouse
 from tests.conftest import assert_matches_sql, data_dir
 
 CASES = [
@@ -48,6 +48,11 @@ CASES = [
     (warehouse.silver_rewrite, warehouse.SILVER_REWRITE_SQL),
     (warehouse.managed_table_roundtrip, warehouse.MANAGED_TABLE_ROUNDTRIP_SQL),
     (warehouse.orders_merge_into_lake, warehouse.ORDERS_MERGE_INTO_LAKE_SQL),
+    (relational.seed_restaurants, relational.SEED_RESTAURANTS_SQL),
+    (relational.restaurant_rejects, relational.RESTAURANT_REJECTS_SQL),
+    (generation.batch_audit, generation.BATCH_AUDIT_SQL),
+    (generation.sql_over_frame, generation.SQL_OVER_FRAME_SQL),
+    (generation.stamp_batch, generation.STAMP_BATCH_SQL),
 ]
 
 
