@@ -100,7 +100,7 @@ def parse_clock_time(text: Column) -> Column:
     (12 AM is 00); ``H:mm`` takes hours 0..23; minutes are 00..59.  Anything
     else, and null, gives null.
     """
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
     h12 = F.regexp_extract(t, CLOCK_12H, 1).try_cast("int")
     m12 = F.regexp_extract(t, CLOCK_12H, 2).try_cast("int")
     pm = F.upper(F.regexp_extract(t, CLOCK_12H, 3)) == "PM"

@@ -29,6 +29,11 @@ def dashes_for_spaces(text: Column) -> Column:
     return F.translate(text, " ", "-")
 
 
+def strip_ws(text: Column) -> Column:
+    """Remove surrounding white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def collapse_spaces(text: Column) -> Column:
     """Trim, then collapse inner runs of white space to one space."""
     return F.trim(F.regexp_replace(text, r"\s+", " "))

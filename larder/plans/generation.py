@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions import draws
+from larder.functions import draws, temporal
 from larder.generators import entities as G
 from larder.operators import status as st
 from larder.operators.rows import batch_audit as audit_op
@@ -193,7 +193,11 @@ def _enrich(df: DataFrame, seed: int, tag: str, columns: tuple[str, ...], as_of:
 
 
 def _write_json(df: DataFrame, path: str) -> str:
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    """JSON records with null fields kept, timestamps as ``yyyy-MM-dd HH:mm:ss.SSS`` text
+    and dates as ``yyyy-MM-dd``, the formats the landing loads read."""
+    (df.write.mode("errorifexists").option("ignoreNullFields", "false")
+       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSS").option("dateFormat", "yyyy-MM-dd")
+       .json(path))
     return path
 
 
@@ -223,6 +227,11 @@ def build_landing_zone_run(spark: SparkSession, root: str, prefix: str | None =
     for system, entity, gen, enrich_cols in LANDING_DATASETS:
         df = gens[gen](spark, n, seed, run_time, position=True)
         df = _enrich(df, seed, f"{system}/{entity}", enrich_cols, run_time).drop("_pos")
+        if "last_access_time" in df.columns:
+            # Landing user records carry the last access as epoch milliseconds.
+            df = df.withColumn("last_access_time",
+                               temporal.epoch_micros(F.col("last_access_time")) / F.lit(1000))
+            df = df.withColumn("last_access_time", F.col("last_access_time").cast("bigint"))
         path = _write_json(df, f"{prefix}/{system}/{entity}/{run_id}")
         frames[(system, entity)] = (path, df.schema)
         manifest.append((system, entity, path, n))

@@ -138,3 +138,22 @@ def test_quote_history_appends(spark):
     api.quote_etl(spark, root, history=history)
     assert spark.read.parquet(history).count() == 2 * n
     assert read_table(spark, root, "api_responses").count() > 0
+
+
+def test_generated_landing_lines_load_cleanly(spark):
+    from larder.operators import landing
+    prefix = tempfile.mkdtemp(prefix="landing-rt-")
+    generation.build_landing_zone_run(spark, data_dir("odd"), prefix=prefix, n=30, seed=8,
+                                      run_time=dt.datetime(2026, 12, 5, 8, 30, 0, 250000))
+    for system, entity in [("mssql", "users"), ("mssql", "credit_card"), ("salesforce", "merchants"),
+                           ("kafka", "merchants")]:
+        lines = (spark.read.text(f"{prefix}/{system}/{entity}/2026_12_05_08_30_00")
+                 .select(F.input_file_name().alias("file_name"),
+                         F.pmod(F.xxhash64("value"), F.lit(1 << 30)).cast("int").alias("line_no"),
+                         F.lit(system).alias("system"), F.lit(entity).alias("entity"),
+                         F.col("value").alias("record")))
+        typed, bad = landing.split_entity(lines, system, entity)
+        assert bad.count() == 0, (system, entity, bad.first())
+        assert typed.count() == 30
+        stamps = {r.dt_current_timestamp for r in typed.select("dt_current_timestamp").distinct().collect()}
+        assert stamps == {dt.datetime(2026, 12, 5, 8, 30, 0, 250000)}
