@@ -91,7 +91,7 @@ def time_in_year(seed: int, tag: str, as_of: datetime) -> Column:
     start = datetime(as_of.year, 1, 1)
     span = int((as_of - start).total_seconds() * 1_000_000)
     micros = F.pmod(d.draw(seed, tag, _id()), F.lit(span + 1))
-    return F.timestamp_add("MICROSECOND", micros, F.lit(start).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", micros, _ts(start))
 
 
 def money_steps(seed: int, tag: str, max_steps: int, scale: int) -> Column:

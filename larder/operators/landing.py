@@ -121,3 +121,16 @@ def subcategory_mismatches(crm: DataFrame) -> DataFrame:
     subs = F.try_element_at(allowed, F.col("category"))
     ok = F.coalesce(F.array_contains(subs, F.col("sub_category")), F.lit(False))
     return crm.filter(~ok).select("file_name", "line_no", "merchant_id", "category", "sub_category")
+
+
+def file_summary(lines: DataFrame) -> DataFrame:
+    """Per landing file: its run id, lines received (repeats included),
+    distinct lines, and distinct lines quarantined."""
+    name = F.element_at(F.split(F.col("file_name"), "/"), -1)
+    counts = (lines.groupBy("file_name", "system", "entity")
+              .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("line_no").alias("distinct_lines")))
+    bad = rejects(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
+    return (counts.join(bad, "file_name", "left")
+            .select("file_name", "system", "entity", F.substring(name, 1, 19).alias("run_id"),
+                    "lines", "distinct_lines",
+                    F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint").alias("rejected")))

@@ -158,3 +158,17 @@ def delivery_quantiles(durations: DataFrame, orders: DataFrame, accuracy: int =
             .agg(F.count(F.lit(1)).alias("deliveries"), q.alias("_q"))
             .select("restaurant_cnpj", "deliveries", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90")))
+
+
+def driver_daily_deliveries(durations: DataFrame, orders: DataFrame) -> DataFrame:
+    """Deliveries per driver and day of delivery, with the mean delivery minutes.
+
+    Joins each order's placement-to-delivery duration to its driver (orders
+    without a driver are left out) and aggregates with partial aggregation,
+    so a very busy driver costs no more than any other.
+    """
+    o = order_dedup(orders).select("order_id", "driver_license_number") \
+        .filter(F.col("driver_license_number").isNotNull())
+    d = durations.join(o, "order_id")
+    return (d.groupBy("driver_license_number", F.to_date("delivered_at").alias("delivery_day"))
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.avg("minutes").alias("avg_minutes")))

@@ -20,7 +20,7 @@ from larder.operators import status as st
 from larder.operators.rows import batch_audit as audit_op
 from larder.operators.rows import dense_ordinal, positional_attach
 from larder.session import job_dir
-from larder.sinks.lake import write_parquet
+from larder.sinks.documents import append_documents, landing_json
 from larder.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -192,15 +192,6 @@ def _enrich(df: DataFrame, seed: int, tag: str, columns: tuple[str, ...], as_of:
     return df
 
 
-def _write_json(df: DataFrame, path: str) -> str:
-    """JSON records with null fields kept, timestamps as ``yyyy-MM-dd HH:mm:ss.SSS`` text
-    and dates as ``yyyy-MM-dd``, the formats the landing loads read."""
-    (df.write.mode("errorifexists").option("ignoreNullFields", "false")
-       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSS").option("dateFormat", "yyyy-MM-dd")
-       .json(path))
-    return path
-
-
 def build_landing_zone_run(spark: SparkSession, root: str, prefix: str | None = None, n: int | None = None,
                            seed: int = DEFAULT_SEED, run_time: datetime | None = None) -> DataFrame:
     """Generate one run of the eleven linked landing datasets and write each as
@@ -232,7 +223,7 @@ def build_landing_zone_run(spark: SparkSession, root: str, prefix: str | None =
             df = df.withColumn("last_access_time",
                                temporal.epoch_micros(F.col("last_access_time")) / F.lit(1000))
             df = df.withColumn("last_access_time", F.col("last_access_time").cast("bigint"))
-        path = _write_json(df, f"{prefix}/{system}/{entity}/{run_id}")
+        path = landing_json(df, prefix, system, entity, run_id)
         frames[(system, entity)] = (path, df.schema)
         manifest.append((system, entity, path, n))
 
@@ -248,12 +239,12 @@ def build_landing_zone_run(spark: SparkSession, root: str, prefix: str | None =
         "payment_id": parent("mongodb", "payments", "uuid"),
     }
     orders = G.stamp_batch(G.orders(spark, n, seed, run_time, parents), run_time)
-    orders_path = _write_json(orders, f"{prefix}/kafka/orders/{run_id}")
+    orders_path = landing_json(orders, prefix, "kafka", "orders", run_id)
     manifest.append(("kafka", "orders", orders_path, n))
     starts = spark.read.schema("order_id string").json(orders_path) \
         .withColumn("start", G.batch_stamp(run_time))
     status = G.stamp_batch(st.timeline(starts, seed), run_time)
-    status_path = _write_json(status, f"{prefix}/kafka/status/{run_id}")
+    status_path = landing_json(status, prefix, "kafka", "status", run_id)
     manifest.append(("kafka", "status", status_path, 9 * n))
     return spark.createDataFrame(manifest, "system string, entity string, path string, rows bigint")
 
@@ -290,8 +281,8 @@ def seed_documents_run(spark: SparkSession, root: str, target: str | None = None
     pays = _enrich(G.payments(spark, n, seed + 3, run_time, position=True), seed, "payments", ("user_id",),
                    run_time)
     pays = pays.join(shared, "_pos").withColumn("_id", object_id(2))
-    write_parquet(users.drop("_pos"), f"{target}/users", mode="append")
-    write_parquet(pays.drop("_pos"), f"{target}/payments", mode="append")
+    append_documents(users.drop("_pos"), target, "users")
+    append_documents(pays.drop("_pos"), target, "payments")
     keys = ["_pos", "_id", "uuid", "cpf", "dt_current_timestamp"]
     return (users.select(F.lit("users").alias("collection"), *keys)
             .unionByName(pays.select(F.lit("payments").alias("collection"), *keys)))

@@ -52,3 +52,8 @@ def landing_rejects(spark: SparkSession, root: str) -> DataFrame:
 def crm_subcategory_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """CRM merchant lines whose sub-category does not belong to their category."""
     return landing.subcategory_mismatches(landing.load_entity(_lines(spark, root), "salesforce", "merchants"))
+
+
+def landing_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing file: run id, lines received, distinct lines and lines quarantined."""
+    return landing.file_summary(_lines(spark, root))

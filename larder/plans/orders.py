@@ -106,6 +106,11 @@ def status_timeline(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
     return st.timeline(starts, seed)
 
 
+def driver_daily_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries per driver and delivery day, with mean minutes from placement."""
+    return ops.driver_daily_deliveries(st.delivery_durations(_clean_status(spark, root)), _orders(spark, root))
+
+
 # Reference SQL (DuckDB) for the order and status jobs.
 ORDER_DEDUP_SQL = """
 SELECT order_id, user_id, restaurant_cnpj, menu_id, driver_license_number, order_date,
@@ -231,3 +236,11 @@ SELECT c.status, n.step, count(DISTINCT c.order_id) AS orders
 FROM ({STATUS_CLEAN_SQL}) c JOIN names n ON c.status = n.name
 GROUP BY ALL
 """
+
+DRIVER_DAILY_DELIVERIES_SQL = f"""
+WITH d AS ({DELIVERY_DURATIONS_SQL}),
+o AS (SELECT order_id, driver_license_number FROM ({ORDER_DEDUP_SQL}) WHERE driver_license_number IS NOT NULL)
+SELECT o.driver_license_number, CAST(d.delivered_at AS DATE) AS delivery_day, count(*) AS deliveries,
+       avg(d.minutes) AS avg_minutes
+FROM d JOIN o USING (order_id) GROUP BY ALL
+"""

@@ -102,3 +102,18 @@ def test_rejects_and_mismatches(spark):
                 if obj.get("sub_category") not in landing.CRM_CATEGORIES.get(obj.get("category"), [])}
     got = {(r.file_name, r.line_no) for r in landing_plans.crm_subcategory_mismatches(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_file_summary(spark, scale):
+    root = data_dir(scale)
+    got = {r.file_name: r for r in landing_plans.landing_file_summary(spark, root).collect()}
+    counts = duckdb.sql(f"SELECT file_name, count(*), count(DISTINCT line_no) FROM "
+                        f"'{table_path(root, 'landing_records')}' GROUP BY 1").fetchall()
+    assert {k: (got[k].lines, got[k].distinct_lines) for k in got} == {f: (a, b) for f, a, b in counts}
+    rejected = {}
+    for system, entity in landing.ENTITY_SCHEMAS:
+        for key in brute_force(root, system, entity)[1]:
+            rejected[key[0]] = rejected.get(key[0], 0) + 1
+    assert {k: r.rejected for k, r in got.items() if r.rejected} == rejected
+    assert all(len(r.run_id) == 19 for r in got.values())

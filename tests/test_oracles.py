@@ -29,6 +29,7 @@ CASES = [
     (orders.current_order_status, orders.CURRENT_ORDER_STATUS_SQL),
     (orders.delivery_durations, orders.DELIVERY_DURATIONS_SQL),
     (orders.status_funnel, orders.STATUS_FUNNEL_SQL),
+    (orders.driver_daily_deliveries, orders.DRIVER_DAILY_DELIVERIES_SQL),
     (documents.normalize_documents, documents.NORMALIZE_DOCUMENTS_SQL),
     (documents.derive_identity, documents.DERIVE_IDENTITY_SQL),
     (documents.user_docs_dedup, documents.USER_DOCS_DEDUP_SQL),

@@ -21,7 +21,7 @@ def stage(df, time_col, dest, parts=4):
     bounds = df.agg(F.min(time_col), F.max(time_col)).first()
     lo, hi = bounds[0], bounds[1]
     span = max((hi - lo).total_seconds(), 1.0)
-    secs = F.timestamp_diff("SECOND", F.lit(lo).cast("timestamp_ntz"), F.col(time_col))
+    secs = F.timestamp_diff("SECOND", F.lit(lo.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"), F.col(time_col))
     tagged = df.withColumn("_b", F.least(F.floor(secs / span * parts), F.lit(parts - 1)))
     paths = []
     for b in range(parts):
