@@ -82,15 +82,27 @@ def refresh(spark: SparkSession, source: DataFrame, table: str, projection: list
     return Refresh(load_warehouse(spark, bronze, table, database), audit, bronze)
 
 
-def drivers_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+def relational_source(spark: SparkSession, root: str, table: str, jdbc_url: str | None = None,
+                      properties: dict[str, str] | None = None, **partitioning) -> DataFrame:
+    """The relational table as a DataFrame: from a JDBC database when a URL is
+    given (optionally split into range queries on a numeric column), else from
+    its Parquet export under ``root``; either way with the declared columns."""
+    if jdbc_url:
+        from larder.sources.relational import jdbc_scan
+        return jdbc_scan(spark, jdbc_url, table, properties, **partitioning)
+    return read_table(spark, root, table)
+
+
+def drivers_to_warehouse(spark: SparkSession, root: str, jdbc_url: str | None = None) -> DataFrame:
     """Full refresh of drivers through bronze; birth date and batch time as text."""
-    return refresh(spark, read_table(spark, root, "drivers"), "drivers", driver_projection()).table
+    source = relational_source(spark, root, "drivers", jdbc_url)
+    return refresh(spark, source, "drivers", driver_projection()).table
 
 
-def restaurants_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+def restaurants_to_warehouse(spark: SparkSession, root: str, jdbc_url: str | None = None) -> DataFrame:
     """Full refresh of restaurants through bronze, values unchanged."""
-    return refresh(spark, read_table(spark, root, "restaurants"), "restaurants",
-                   RESTAURANT_PROJECTION).table
+    source = relational_source(spark, root, "restaurants", jdbc_url)
+    return refresh(spark, source, "restaurants", RESTAURANT_PROJECTION).table
 
 
 def users_to_warehouse(spark: SparkSession, root: str) -> DataFrame:

@@ -104,3 +104,18 @@ def test_seed_counts_and_rejects(spark):
     firsts = rel.first_loaded(read_table(spark, root, "restaurants"), "restaurant_id").count()
     assert load.inserted + load.rejects.count() == firsts
     assert load.table.schema["average_rating"].dataType.simpleString() == "decimal(3,2)"
+
+
+def test_refresh_from_jdbc_source(spark):
+    root = data_dir("odd")
+    url = "jdbc:derby:memory:larder_source;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    store = JdbcStore(spark, url, props, ping_sql="SELECT 1 AS ok FROM SYSIBM.SYSDUMMY1")
+    drivers = read_table(spark, root, "drivers")
+    store.recreate("drivers_src", DRIVERS)
+    store.append(drivers, "drivers_src")
+    out = warehouse.refresh(spark, warehouse.relational_source(spark, root, "drivers_src", url, props),
+                            "drivers_jdbc", warehouse.driver_projection())
+    assert out.table.count() == drivers.count()
+    expected = warehouse.driver_preview(spark, drivers, drivers.count() + 1)
+    assert sorted(map(tuple, out.table.collect())) == sorted(map(tuple, expected.collect()))
