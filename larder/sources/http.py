@@ -75,3 +75,13 @@ def with_fallback(responses: DataFrame, ok: "F.Column", default_body: dict) -> D
     default = json.dumps(default_body)
     return (responses.withColumn("used_fallback", ~ok)
             .withColumn("body", F.when(ok, F.col("body")).otherwise(F.lit(default))))
+
+
+def keyed_fetch(keys: DataFrame, url_template: str, transport: Transport | None = None,
+                key_col: str = "asset", timeout: float = 10.0) -> DataFrame:
+    """One request per key (``{key}`` filled into the template) and that key's
+    USD price picked from the response: (key, http_status, error, usd)."""
+    from larder.operators.prices import price_usd
+    fetched = http_json_fetch(keyed_requests(keys, url_template, key_col), transport, timeout, params_col=None)
+    return fetched.select(key_col, "http_status", "error",
+                          price_usd(F.col("body"), F.col(key_col), F.col("http_status")).alias("usd"))

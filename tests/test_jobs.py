@@ -157,3 +157,18 @@ def test_generated_landing_lines_load_cleanly(spark):
         assert typed.count() == 30
         stamps = {r.dt_current_timestamp for r in typed.select("dt_current_timestamp").distinct().collect()}
         assert stamps == {dt.datetime(2026, 12, 5, 8, 30, 0, 250000)}
+
+
+def test_keyed_fetch_picks_each_assets_price(spark):
+    from larder.sources.http import keyed_fetch
+
+    # Price bodies invented for the test.
+    def transport(url, params, timeout):
+        asset = url.rsplit("ids=", 1)[1]
+        if asset == "dogecoin":
+            return 503, "<html>503</html>", None
+        return 200, json.dumps({asset: {"usd": 10.0 if asset == "ethereum" else 70000.0}}), None
+
+    keys = spark.createDataFrame([("bitcoin",), ("ethereum",), ("dogecoin",)], "asset string")
+    got = {r.asset: r.usd for r in keyed_fetch(keys, "https://prices.example/simple?ids={key}", transport).collect()}
+    assert got == {"bitcoin": 70000.0, "ethereum": 10.0, "dogecoin": None}
