@@ -86,17 +86,27 @@ ORDER_LOG_SCHEMA = FOOD_ORDERS
 
 
 def order_feed_dedup(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                     files_per_trigger: int | None = None, available_now: bool = True):
+                     files_per_trigger: int | None = None, available_now: bool = True,
+                     redelivery_hours: int = 25):
     """Emit each order once, at its first landing, despite later redeliveries.
 
-    Within a micro-batch the earliest copy per order is kept; across batches
-    an anti-join against the orders already in the log (other batches only,
-    so a replay sees the same state) drops redeliveries.
+    Within a micro-batch the earliest copy per order is kept.  Across batches
+    the batch is anti-joined with the orders already logged by other batches
+    (so a replay sees the same state) that landed at most ``redelivery_hours``
+    before the batch's first landing: a redelivery cannot be older, and the
+    time filter is pushed to the log's Parquet statistics, so the work per
+    batch does not grow with the length of the feed.
     """
     def step(batch: DataFrame, batch_id: int) -> DataFrame:
         first = order_ops.order_dedup(batch)
-        seen = _read_log(spark, log_path, ORDER_LOG_SCHEMA) \
-            .filter(F.col(LOG_PARTITION) != batch_id).select("order_id")
+        start = batch.agg(F.min("dt_current_timestamp")).first()[0]
+        if start is None:
+            return first
+        horizon = F.timestamp_add("HOUR", F.lit(-redelivery_hours),
+                                  F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
+        seen = (_read_log(spark, log_path, ORDER_LOG_SCHEMA)
+                .filter((F.col(LOG_PARTITION) != batch_id) & (F.col("dt_current_timestamp") >= horizon))
+                .select("order_id"))
         return first.join(seen, "order_id", "left_anti")
 
     stream = _source(spark, source, FOOD_ORDERS, files_per_trigger)
@@ -185,22 +195,17 @@ def landing_ingest(spark: SparkSession, source: str, bronze: str, checkpoint: st
     """Parse landing lines per entity into typed bronze tables, quarantining
     unreadable lines; a line repeated in a file is written once.
 
-    Each micro-batch is split per (system, entity) and written to
-    ``<bronze>/<system>_<entity>/batch=<id>`` and
-    ``<bronze>/_quarantine/<system>_<entity>/batch=<id>``; lines already
-    written by other batches are skipped.
+    A source file is always read whole within one micro-batch, so repeated
+    lines of a file meet in the same batch and a per-batch ``distinct``
+    removes them.  Each micro-batch is split per (system, entity) and written
+    to ``<bronze>/<system>_<entity>/batch=<id>`` and
+    ``<bronze>/_quarantine/<system>_<entity>/batch=<id>``, replaced on replay.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for system, entity in landing_ops.ENTITY_SCHEMAS:
             name = f"{system}_{entity}"
             typed, bad = landing_ops.split_entity(batch, system, entity)
-            seen_t = _seen_lines(spark, f"{bronze}/{name}", batch_id)
-            seen_b = _seen_lines(spark, f"{bronze}/_quarantine/{name}", batch_id)
-            typed = typed.join(seen_t, ["file_name", "line_no"], "left_anti").join(
-                seen_b, ["file_name", "line_no"], "left_anti")
-            bad = bad.join(seen_b, ["file_name", "line_no"], "left_anti").join(
-                seen_t, ["file_name", "line_no"], "left_anti")
             typed.write.mode("overwrite").parquet(f"{bronze}/{name}/{LOG_PARTITION}={batch_id}")
             bad.write.mode("overwrite").parquet(f"{bronze}/_quarantine/{name}/{LOG_PARTITION}={batch_id}")
         batch.unpersist()
@@ -210,11 +215,6 @@ def landing_ingest(spark: SparkSession, source: str, bronze: str, checkpoint: st
     return _run(writer, available_now)
 
 
-def _seen_lines(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    log = _read_log(spark, path, "file_name string, line_no int")
-    return log.filter(F.col(LOG_PARTITION) != batch_id).select("file_name", "line_no").distinct()
-
-
 def landing_counts(spark: SparkSession, bronze: str) -> DataFrame:
     """Per system and entity: distinct lines loaded into bronze and quarantined."""
     parts = []
