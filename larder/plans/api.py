@@ -77,7 +77,7 @@ _PRICE_BODY = "replace(body, ': NaN', ': \"__nan__\"')"
 _USD_PATH = "'$.\"' || asset || '\".usd'"
 _USD_VALUE = f"""
   CASE WHEN http_status = 200 AND trim(body) LIKE '{{%}}' AND json_valid({_PRICE_BODY})
-        AND json_type(json_extract({_PRICE_BODY}, '$."' || asset || '"')) = 'OBJECT'
+   THEN CASE WHEN json_type(json_extract({_PRICE_BODY}, '$."' || asset || '"')) = 'OBJECT'
    THEN CASE json_type(json_extract({_PRICE_BODY}, {_USD_PATH}))
           WHEN 'DOUBLE' THEN CAST(json_extract({_PRICE_BODY}, {_USD_PATH}) AS DOUBLE)
           WHEN 'BIGINT' THEN CAST(json_extract({_PRICE_BODY}, {_USD_PATH}) AS DOUBLE)
@@ -85,7 +85,7 @@ _USD_VALUE = f"""
           WHEN 'VARCHAR' THEN CASE WHEN json_extract_string({_PRICE_BODY}, {_USD_PATH}) = '__nan__'
                                    THEN CAST('NaN' AS DOUBLE) END
         END
-  END"""
+  END END"""
 
 KEYED_PRICES_SQL = f"""
 SELECT response_id, asset, requested_at, usd,
@@ -124,19 +124,20 @@ QUOTE_ETL_SQL = f"""
 WITH q AS (
   SELECT response_id, requested_at,
     CASE WHEN http_status = 200 AND trim(body) LIKE '{{%}}' AND json_valid({_PRICE_BODY})
-              AND json_type(json_extract({_PRICE_BODY}, '$.bitcoin.usd')) IN ('DOUBLE','BIGINT','UBIGINT')
-         THEN CAST(json_extract({_PRICE_BODY}, '$.bitcoin.usd') AS DOUBLE) END AS usd,
+         THEN CASE WHEN json_type(json_extract({_PRICE_BODY}, '$.bitcoin.usd')) IN ('DOUBLE','BIGINT','UBIGINT')
+                   THEN CAST(json_extract({_PRICE_BODY}, '$.bitcoin.usd') AS DOUBLE) END END AS usd,
     CASE WHEN http_status = 200 AND trim(body) LIKE '{{%}}' AND json_valid({_PRICE_BODY})
-              AND json_type(json_extract({_PRICE_BODY}, '$.bitcoin.usd_24h_change')) IN ('DOUBLE','BIGINT','UBIGINT')
-         THEN CAST(json_extract({_PRICE_BODY}, '$.bitcoin.usd_24h_change') AS DOUBLE) END AS change
+         THEN CASE WHEN json_type(json_extract({_PRICE_BODY}, '$.bitcoin.usd_24h_change')) IN ('DOUBLE','BIGINT','UBIGINT')
+                   THEN CAST(json_extract({_PRICE_BODY}, '$.bitcoin.usd_24h_change') AS DOUBLE) END END AS change
   FROM api_responses WHERE endpoint = 'simple_price' AND asset = 'bitcoin')
 SELECT response_id, requested_at, usd, change,
        'Bitcoin price: ' || CAST(usd AS VARCHAR) || ', change: ' || CAST(change AS VARCHAR) AS message
 FROM q WHERE usd IS NOT NULL AND NOT isinf(usd) AND change IS NOT NULL AND NOT isinf(change)
 """
 
-_PEOPLE_OK = """(http_status = 200 AND trim(body) LIKE '{%}' AND json_valid(body)
-                 AND json_type(json_extract(body, '$.people')) = 'ARRAY')"""
+_PEOPLE_OK = """(http_status = 200 AND trim(body) LIKE '{%}'
+                 AND coalesce(CASE WHEN json_valid(body)
+                                   THEN json_type(json_extract(body, '$.people')) = 'ARRAY' END, false))"""
 
 API_OUTCOME_SUMMARY_SQL = f"""
 WITH k AS ({KEYED_PRICES_SQL})
