@@ -51,23 +51,47 @@ def clean(feed: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("copies")))
 
 
+def _packed(ts: Column, status: Column) -> Column:
+    """(event time, step) as one long: microseconds since the epoch times 16 plus the step."""
+    return F.timestamp_diff("MICROSECOND", temporal.epoch(), ts) * 16 + status_step(status)
+
+
+def _unpack(best: Column) -> tuple[Column, Column]:
+    names = F.array(*[F.lit(s) for s in STATUSES])
+    status = F.element_at(names, F.pmod(best, F.lit(16)).cast("int"))
+    when = F.timestamp_add("MICROSECOND", F.floor(best / 16), temporal.epoch())
+    return status, when
+
+
+def status_digest(events: DataFrame) -> DataFrame:
+    """Per order: the packed (time, step) of its latest event and its event count.
+
+    Digests of disjoint event sets merge by max and sum, so a stream can keep
+    one small row per order and batch instead of every event.
+    """
+    return (events.groupBy("order_id")
+            .agg(F.max(_packed(F.col("timestamp"), F.col("status"))).alias("best"),
+                 F.count(F.lit(1)).alias("events")))
+
+
+def resolve_digests(digests: DataFrame) -> DataFrame:
+    """Merge digests into the current status per order."""
+    merged = digests.groupBy("order_id").agg(F.max("best").alias("best"), F.sum("events").alias("events"))
+    status, when = _unpack(F.col("best"))
+    return merged.select("order_id", status.alias("status"), when.alias("status_time"),
+                         F.col("events").cast("bigint").alias("events"))
+
+
 def current_status(cleaned: DataFrame) -> DataFrame:
     """Latest status per order by event time; ties go to the later step.
 
-    The ordering key (event time, step) is packed into one long, microseconds
-    since the epoch times 16 plus the step, so the per-order maximum is a
-    fixed-width hash aggregate with partial aggregation; status and time are
-    unpacked from it afterwards.
+    The ordering key (event time, step) is packed into one long, so the
+    per-order maximum is a fixed-width hash aggregate with partial
+    aggregation; status and time are unpacked from it afterwards.
     """
-    micros = F.timestamp_diff("MICROSECOND", temporal.epoch(), F.col("timestamp"))
-    packed = micros * 16 + status_step(F.col("status"))
-    best = (cleaned.groupBy("order_id")
-            .agg(F.max(packed).alias("_best"), F.count(F.lit(1)).alias("events")))
-    names = F.array(*[F.lit(s) for s in STATUSES])
-    step = F.pmod(F.col("_best"), F.lit(16)).cast("int")
-    when = F.timestamp_add("MICROSECOND", F.floor(F.col("_best") / 16), temporal.epoch())
-    return best.select("order_id", F.element_at(names, step).alias("status"),
-                       when.alias("status_time"), "events")
+    best = status_digest(cleaned)
+    status, when = _unpack(F.col("best"))
+    return best.select("order_id", status.alias("status"), when.alias("status_time"), "events")
 
 
 def delivery_durations(cleaned: DataFrame) -> DataFrame:

@@ -122,18 +122,20 @@ def read_first_orders(spark: SparkSession, log_path: str) -> DataFrame:
 
 # Status feed: current status per order -------------------------------------------
 
-STATUS_EVENTS = "order_id string, status string, timestamp timestamp_ntz"
+STATUS_DIGEST = "order_id string, best bigint, events bigint"
 
 
 def order_status_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                         late_hours: int = 49, files_per_trigger: int | None = None,
                         available_now: bool = True):
-    """Keep every order's status events once, however often they are re-sent.
+    """Keep each order's current status as the status feed arrives.
 
     Status names are canonicalised and untimed events dropped as they
     arrive.  Re-sent copies are removed with streaming de-duplication on
     (order, status, event time), its state bounded by a watermark on the event
-    time that still admits events landing ``late_hours`` late.
+    time that still admits events landing ``late_hours`` late.  Each
+    micro-batch then logs one digest row per order it touched (latest packed
+    event and event count); the target merges the digests.
     """
     stream = _source(spark, source, ORDER_STATUS, files_per_trigger)
     events = (stream.select("order_id", st.canonical_status(F.col("status")).alias("status"), "timestamp")
@@ -142,16 +144,14 @@ def order_status_stream(spark: SparkSession, source: str, log_path: str, checkpo
               .withWatermark("_event_time", f"{late_hours} hours")
               .dropDuplicatesWithinWatermark(["order_id", "status", "timestamp"])
               .drop("_event_time"))
-    writer = (events.writeStream.foreachBatch(_log_writer(log_path, lambda b, _: b))
+    writer = (events.writeStream.foreachBatch(_log_writer(log_path, lambda b, _: st.status_digest(b)))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
 def read_current_status(spark: SparkSession, log_path: str) -> DataFrame:
-    """Latest status per order from the de-duplicated event log."""
-    events = _read_log(spark, log_path, STATUS_EVENTS).drop(LOG_PARTITION).dropDuplicates(
-        ["order_id", "status", "timestamp"])
-    return st.current_status(events)
+    """The target: current status per order, merged from the per-batch digests."""
+    return st.resolve_digests(_read_log(spark, log_path, STATUS_DIGEST).drop(LOG_PARTITION))
 
 
 # Hourly distinct orders ---------------------------------------------------------
