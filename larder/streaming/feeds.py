@@ -156,17 +156,18 @@ def read_current_status(spark: SparkSession, log_path: str) -> DataFrame:
 
 # Hourly distinct orders ---------------------------------------------------------
 
-HOURLY_LOG_SCHEMA = "order_id string, window_start timestamp_ntz"
+HOURLY_LOG_SCHEMA = "window_start timestamp_ntz, orders bigint"
 
 
 def hourly_orders_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                          late_hours: int = 75, files_per_trigger: int | None = None,
                          available_now: bool = True):
-    """Record each order once in the hour window of its order time.
+    """Count each order once in the hour window of its order time.
 
     De-duplication state per order is bounded by a watermark on the order
-    time that admits rows landing ``late_hours`` after it; each micro-batch
-    logs its newly seen (order, window) pairs.
+    time that admits rows landing ``late_hours`` after it; a copy arriving
+    later than that is late and dropped, so it can never count twice.  Each
+    micro-batch logs its new orders per window; the target sums the logs.
     """
     stream = _source(spark, source, FOOD_ORDERS, files_per_trigger)
     orders = (stream.select("order_id", "order_date")
@@ -176,14 +177,18 @@ def hourly_orders_stream(spark: SparkSession, source: str, log_path: str, checkp
               .select("order_id", F.timestamp_add("HOUR", F.hour("order_date"),
                                                   F.to_date("order_date").cast("timestamp_ntz"))
                       .alias("window_start")))
-    writer = (orders.writeStream.foreachBatch(_log_writer(log_path, lambda b, _: b))
+
+    def per_window(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return batch.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))
+
+    writer = (orders.writeStream.foreachBatch(_log_writer(log_path, per_window))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
 def read_hourly_orders(spark: SparkSession, log_path: str) -> DataFrame:
-    log = _read_log(spark, log_path, HOURLY_LOG_SCHEMA).drop(LOG_PARTITION).dropDuplicates(["order_id"])
-    return (log.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))
+    log = _read_log(spark, log_path, HOURLY_LOG_SCHEMA)
+    return (log.groupBy("window_start").agg(F.sum("orders").cast("bigint").alias("orders"))
             .select("window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
                     "orders"))
 
