@@ -65,6 +65,15 @@ def http_json_fetch(requests: DataFrame, transport: Transport | None = None, tim
     return requests.mapInPandas(fetch, out_schema)
 
 
+def fetch_once(requests: DataFrame, transport: Transport | None = None, timeout: float = 10.0,
+               url_col: str = "url", params_col: str | None = "params") -> DataFrame:
+    """``http_json_fetch`` with the responses materialised in the shared
+    checkpoint folder, so later actions, and task retries after a lost
+    executor, reuse them instead of calling the service again."""
+    from larder.session import cut_lineage
+    return cut_lineage(http_json_fetch(requests, transport, timeout, url_col, params_col))
+
+
 def keyed_requests(keys: DataFrame, url_template: str, key_col: str = "asset") -> DataFrame:
     """Fill ``{key}`` in a URL template for each key row (one request per key)."""
     return keys.withColumn("url", F.replace(F.lit(url_template), F.lit("{key}"), F.col(key_col)))
