@@ -121,12 +121,18 @@ def sample_foreign_key(children: DataFrame, child_key: str, parent: DataFrame, p
     rows, with replacement, independently per child row.
 
     Parent rows with a null value are never drawn; an empty parent is an
-    error.  Each parent row gets a dense ordinal, each child draws an ordinal
-    from (seed, tag, child key) and the two meet in an equi-join, so the draw
-    is independent of partitioning and no key list reaches the driver.
+    error.  A parent value repeated on many rows is drawn in proportion and
+    does not concentrate the numbering in one task.  Each parent row gets a
+    dense ordinal, each child draws an ordinal from (seed, tag, child key) and
+    the two meet in an equi-join, so the draw is independent of partitioning
+    and no key list reaches the driver.
     """
-    values = parent.select(F.col(parent_col).alias("_v")).filter(F.col("_v").isNotNull())
-    numbered = dense_ordinal(values, ["_v"], "_ord")
+    # Rows holding the same value are interchangeable, so a per-row tiebreak
+    # may order them arbitrarily; it lets range partitioning split a value
+    # that holds a large share of the parent rows across tasks.
+    values = (parent.select(F.col(parent_col).alias("_v")).filter(F.col("_v").isNotNull())
+              .withColumn("_tie", F.monotonically_increasing_id()))
+    numbered = dense_ordinal(values, ["_v", "_tie"], "_ord").drop("_tie")
     total = numbered.count()
     if total == 0:
         raise ValueError(f"parent column {parent_col!r} has no non-null values to draw from")

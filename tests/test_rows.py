@@ -67,3 +67,22 @@ def test_batch_audit(spark):
     assert r.sample == '{"a":1,"b":"x"}'
     r = rows.batch_audit(df.limit(0), sample=True).first()
     assert (r.row_count, r.is_empty, r.sample) == (0, True, None)
+
+
+def test_hot_parent_value_spreads(spark):
+    # One invented parent value sits on a third of the parent rows.
+    parent = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("v"))
+    # Keep adaptive execution from merging the small test partitions into one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = rows.dense_ordinal(parent.withColumn("_tie", F.monotonically_increasing_id()),
+                                      ["v", "_tie"], "n")
+        per_task = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in per_task) < 0.3 * 30000
+    children = spark.range(0, 9000).withColumnRenamed("id", "cid")
+    out = rows.sample_foreign_key(children, "cid", parent, "v", "fk", seed=5, tag="hot")
+    share = out.filter("fk = 'hot'").count() / 9000
+    assert 0.30 < share < 0.37
