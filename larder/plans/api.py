@@ -71,7 +71,7 @@ def roster_people(spark: SparkSession, root: str, greeting: str = prices.DEFAULT
     return prices.roster_people(_responses(spark, root), greeting)
 
 
-# Reference SQL (DuckDB) for the price jobs.  A NaN token is not JSON, so it
+# Equivalent SQL (DuckDB), an independent statement of the results, for the price jobs.  A NaN token is not JSON, so it
 # is swapped for a marker string before the JSON functions see the body.
 _PRICE_BODY = "replace(body, ': NaN', ': \"__nan__\"')"
 _USD_PATH = "'$.\"' || asset || '\".usd'"

@@ -294,7 +294,7 @@ def seed_documents(spark: SparkSession, root: str) -> DataFrame:
     return cli.run(spark, "documents", root, target=None, rows=None, seed=DEFAULT_SEED, run_time=None)
 
 
-# Reference SQL (DuckDB) for the jobs whose result is fixed by their input.
+# Equivalent SQL (DuckDB), an independent statement of the results, for the jobs whose result is fixed by their input.
 BATCH_AUDIT_SQL = """
 SELECT count(*) AS row_count,
        ['order_id', 'user_id', 'restaurant_cnpj', 'menu_id', 'driver_license_number', 'order_date',

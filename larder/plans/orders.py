@@ -111,7 +111,7 @@ def driver_daily_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return ops.driver_daily_deliveries(st.delivery_durations(_clean_status(spark, root)), _orders(spark, root))
 
 
-# Reference SQL (DuckDB) for the order and status jobs.
+# Equivalent SQL (DuckDB), an independent statement of the results, for the order and status jobs.
 ORDER_DEDUP_SQL = """
 SELECT order_id, user_id, restaurant_cnpj, menu_id, driver_license_number, order_date,
        total_amount, payment_id, dt_current_timestamp

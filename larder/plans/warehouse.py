@@ -219,7 +219,7 @@ def managed_table_roundtrip(spark: SparkSession, root: str, database: str = "lar
     return spark.table(f"{database}.{table}")
 
 
-# Reference SQL (DuckDB) for the refresh jobs.
+# Equivalent SQL (DuckDB), an independent statement of the results, for the refresh jobs.
 DRIVERS_TO_WAREHOUSE_SQL = """
 SELECT driver_id, uuid, first_name, last_name, strftime(date_birth, '%Y-%m-%d') AS date_birth, city,
        country, phone_number, license_number, vehicle_type, vehicle_make, vehicle_model, vehicle_year,

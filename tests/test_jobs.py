@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: roster expansion, HTTP fetch, approximate
+"""Jobs without equivalent SQL: roster expansion, HTTP fetch, approximate
 statistics, landing-zone runs, document seeding and the command entry point."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals that SQL's result (DuckDB) over the
+"""Every query with equivalent SQL equals that SQL's result (DuckDB) over the
 same tables, on the regular sample and on the odd sample (nulls, repeated
 rows, repeated keys)."""
 
@@ -59,6 +59,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_equivalent_sql(spark, job, sql, scale):
     root = data_dir(scale)
     assert_matches_sql(job(spark, root), sql, root)
