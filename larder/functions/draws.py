@@ -88,7 +88,12 @@ def fill_mask(mask: str, seed: int, tag: str, *keys: Column,
 
 
 def int_list(seed: int, tag: str, length: int, lo: int, hi: int, *keys: Column) -> Column:
-    """An array of ``length`` integers uniform on ``lo..hi``; values may repeat."""
+    """An array of ``length`` integers uniform on ``lo..hi``; values may repeat.
+
+    A ``transform`` over ``sequence(0, length - 1)``: measured about twice as
+    fast as spelling out ``length`` hash expressions, whose generated code
+    grows too large to compile well.
+    """
     if length <= 0:
         return F.array().cast("array<bigint>")
     return F.transform(

@@ -309,7 +309,9 @@ def orders(spark: SparkSession, n: int, seed: int, as_of: datetime, parents: dic
     """Orders whose five foreign keys are drawn from parent columns.
 
     ``parents`` maps each output key column (user_id, restaurant_cnpj, menu_id,
-    driver_license_number, payment_id) to (parent frame, parent column).
+    driver_license_number, payment_id) to (parent frame, parent column), or to
+    (parent frame, parent column, ordinal column) for a parent that already
+    numbers its rows 0..n-1 with no null values.
     """
     base = _rows(spark, n).select(
         _id(),
@@ -317,8 +319,10 @@ def orders(spark: SparkSession, n: int, seed: int, as_of: datetime, parents: dic
         time_in_year(seed, "order.date", as_of).alias("order_date"),
         money_steps(seed, "order.total", 9999, 100).alias("total_amount"),
     )
-    for out_col, (parent, parent_col) in parents.items():
-        base = sample_foreign_key(base, "id", parent, parent_col, out_col, seed, f"order.{out_col}")
+    for out_col, spec in parents.items():
+        parent, parent_col = spec[0], spec[1]
+        ordinal = spec[2] if len(spec) > 2 else None
+        base = sample_foreign_key(base, "id", parent, parent_col, out_col, seed, f"order.{out_col}", ordinal)
     return base.select("order_id", "user_id", "restaurant_cnpj", "menu_id", "driver_license_number",
                        "order_date", "total_amount", "payment_id")
 
@@ -332,7 +336,9 @@ def attach_user_ids(df: DataFrame, seed: int, length: int = 100, key: Column | N
     do not depend on partitioning.
     """
     k = key if key is not None else d.row_key(*[F.col(f"`{c}`") for c in df.columns if c != "user_id"])
-    return df.withColumn("user_id", d.int_list(seed, "user_id", length, 1, 49999, k))
+    staged = df.withColumn("_list_key", k)
+    return (staged.withColumn("user_id", d.int_list(seed, "user_id", length, 1, 49999, F.col("_list_key")))
+            .drop("_list_key"))
 
 
 def _attach_tax_id(df: DataFrame, out: str, seed: int, digits: int, complete, fmt,

@@ -116,7 +116,7 @@ def dense_ordinal(df: DataFrame, order: Sequence[ColumnLike], name: str = "ordin
 
 
 def sample_foreign_key(children: DataFrame, child_key: str, parent: DataFrame, parent_col: str,
-                       out_col: str, seed: int, tag: str) -> DataFrame:
+                       out_col: str, seed: int, tag: str, parent_ordinal: str | None = None) -> DataFrame:
     """Give each child row a value of ``parent_col`` drawn uniformly over parent
     rows, with replacement, independently per child row.
 
@@ -130,9 +130,14 @@ def sample_foreign_key(children: DataFrame, child_key: str, parent: DataFrame, p
     # Rows holding the same value are interchangeable, so a per-row tiebreak
     # may order them arbitrarily; it lets range partitioning split a value
     # that holds a large share of the parent rows across tasks.
-    values = (parent.select(F.col(parent_col).alias("_v")).filter(F.col("_v").isNotNull())
-              .withColumn("_tie", F.monotonically_increasing_id()))
-    numbered = dense_ordinal(values, ["_v", "_tie"], "_ord").drop("_tie")
+    if parent_ordinal is not None:
+        # The parent already numbers its rows 0..n-1 and has no null values
+        # (a generated table), so its own numbering is used as is.
+        numbered = parent.select(F.col(parent_ordinal).alias("_ord"), F.col(parent_col).alias("_v"))
+    else:
+        values = (parent.select(F.col(parent_col).alias("_v")).filter(F.col("_v").isNotNull())
+                  .withColumn("_tie", F.monotonically_increasing_id()))
+        numbered = dense_ordinal(values, ["_v", "_tie"], "_ord").drop("_tie")
     total = numbered.count()
     if total == 0:
         raise ValueError(f"parent column {parent_col!r} has no non-null values to draw from")

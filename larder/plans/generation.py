@@ -217,26 +217,24 @@ def build_landing_zone_run(spark: SparkSession, root: str, prefix: str | None =
     manifest, frames = [], {}
     for system, entity, gen, enrich_cols in LANDING_DATASETS:
         df = gens[gen](spark, n, seed, run_time, position=True)
-        df = _enrich(df, seed, f"{system}/{entity}", enrich_cols, run_time).drop("_pos")
-        if "last_access_time" in df.columns:
+        df = _enrich(df, seed, f"{system}/{entity}", enrich_cols, run_time)
+        frames[(system, entity)] = df
+        out = df.drop("_pos")
+        if "last_access_time" in out.columns:
             # Landing user records carry the last access as epoch milliseconds.
-            df = df.withColumn("last_access_time",
-                               temporal.epoch_micros(F.col("last_access_time")) / F.lit(1000))
-            df = df.withColumn("last_access_time", F.col("last_access_time").cast("bigint"))
-        path = landing_json(df, prefix, system, entity, run_id)
-        frames[(system, entity)] = (path, df.schema)
+            out = out.withColumn("last_access_time",
+                                 (temporal.epoch_micros(F.col("last_access_time")) / F.lit(1000)).cast("bigint"))
+        path = landing_json(out, prefix, system, entity, run_id)
         manifest.append((system, entity, path, n))
 
-    def parent(system: str, entity: str, col: str) -> tuple[DataFrame, str]:
-        path, schema = frames[(system, entity)]
-        return spark.read.schema(schema).json(path).select(col), col
-
+    # Parents are the generated frames themselves: recomputing them gives the
+    # rows just written, and their positions are already dense ordinals.
     parents = {
-        "user_id": parent("mssql", "users", "cpf"),
-        "restaurant_cnpj": parent("postgres", "restaurants", "cnpj"),
-        "menu_id": parent("mongodb", "menu", "menu_id"),
-        "driver_license_number": parent("postgres", "drivers", "license_number"),
-        "payment_id": parent("mongodb", "payments", "uuid"),
+        "user_id": (frames[("mssql", "users")], "cpf", "_pos"),
+        "restaurant_cnpj": (frames[("postgres", "restaurants")], "cnpj", "_pos"),
+        "menu_id": (frames[("mongodb", "menu")], "menu_id", "_pos"),
+        "driver_license_number": (frames[("postgres", "drivers")], "license_number", "_pos"),
+        "payment_id": (frames[("mongodb", "payments")], "uuid", "_pos"),
     }
     orders = G.stamp_batch(G.orders(spark, n, seed, run_time, parents), run_time)
     orders_path = landing_json(orders, prefix, "kafka", "orders", run_id)
