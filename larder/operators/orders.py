@@ -135,14 +135,22 @@ def landing_batches(orders: DataFrame) -> DataFrame:
                     temporal.run_id(F.col("dt_current_timestamp")).alias("run_id"), "rows"))
 
 
-def approx_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per restaurant.
-
-    Mergeable sketches are built per partition and combined, so the hot
-    restaurant costs no more than any other; repeats cannot change a sketch.
+def approx_customers(orders: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct customers per restaurant, within a relative error bound.
+
+    By default the count is exact: a two-phase distinct aggregation shuffles
+    each distinct (restaurant, customer) pair once, after map-side
+    de-duplication, and a hot restaurant is spread over its customers.  With
+    ``rsd`` a HyperLogLog++ sketch of that relative standard error is used
+    instead; Spark's sketches are dense (about 12 KB per group and map task at
+    1%), so they pay off only for few groups with very many distinct values.
+    Repeated rows cannot change either result; null customers are not counted.
     """
-    return (orders.groupBy("restaurant_cnpj")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("customers")))
+    if rsd is None:
+        count = F.countDistinct("user_id")
+    else:
+        count = F.approx_count_distinct("user_id", rsd)
+    return orders.groupBy("restaurant_cnpj").agg(count.cast("double").alias("customers"))
 
 
 def delivery_quantiles(durations: DataFrame, orders: DataFrame, accuracy: int = 10000) -> DataFrame:

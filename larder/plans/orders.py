@@ -68,8 +68,9 @@ def landing_batch_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_customers_per_restaurant(spark: SparkSession, root: str,
-                                             rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per restaurant (HyperLogLog++)."""
+                                             rsd: float | None = None) -> DataFrame:
+    """Distinct customers per restaurant within 5%: exact by default, or a
+    HyperLogLog++ estimate with relative standard error ``rsd``."""
     return ops.approx_customers(_orders(spark, root), rsd)
 
 
@@ -244,3 +245,7 @@ SELECT o.driver_license_number, CAST(d.delivered_at AS DATE) AS delivery_day, co
        avg(d.minutes) AS avg_minutes
 FROM d JOIN o USING (order_id) GROUP BY ALL
 """
+
+APPROX_DISTINCT_CUSTOMERS_PER_RESTAURANT_SQL = """
+SELECT restaurant_cnpj, CAST(count(DISTINCT user_id) AS DOUBLE) AS customers FROM food_orders GROUP BY 1
+"""

@@ -68,12 +68,14 @@ def test_http_fetch_with_injected_transport(spark):
 
 def test_approx_distinct_within_bound(spark):
     root = data_dir("sf0.1")
-    got = {r.restaurant_cnpj: r.customers for r in orders.approx_distinct_customers_per_restaurant(spark, root).collect()}
     exact = dict(duckdb.sql(f"SELECT restaurant_cnpj, count(DISTINCT user_id) FROM "
                             f"'{table_path(root, 'food_orders')}' GROUP BY 1").fetchall())
-    assert set(got) == set(exact)
-    for k, v in exact.items():
-        assert abs(got[k] - v) <= 0.05 * v, (k, got[k], v)
+    for rsd in (None, 0.01):
+        got = {r.restaurant_cnpj: r.customers
+               for r in orders.approx_distinct_customers_per_restaurant(spark, root, rsd).collect()}
+        assert set(got) == set(exact)
+        for k, v in exact.items():
+            assert abs(got[k] - v) <= 0.05 * v, (rsd, k, got[k], v)
 
 
 def test_delivery_quantile_ranks(spark):
