@@ -153,11 +153,13 @@ def approx_customers(orders: DataFrame, rsd: float | None = None) -> DataFrame:
     return orders.groupBy("restaurant_cnpj").agg(count.cast("double").alias("customers"))
 
 
-def delivery_quantiles(durations: DataFrame, orders: DataFrame, accuracy: int = 10000) -> DataFrame:
+def delivery_quantiles(durations: DataFrame, orders: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of delivery minutes per restaurant.
 
     ``percentile_approx`` keeps a mergeable quantile summary with rank error
     about ``1/accuracy`` of the count; the result is always an observed value.
+    The default 1000 keeps the rank error a tenth of the 1% allowed, with
+    summaries small enough to merge cheaply per restaurant and map task.
     """
     o = order_dedup(orders).select("order_id", "restaurant_cnpj")
     joined = durations.join(o, "order_id")

@@ -94,7 +94,7 @@ def status_funnel(spark: SparkSession, root: str) -> DataFrame:
     return st.funnel(_clean_status(spark, root))
 
 
-def delivery_time_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def delivery_time_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile delivery minutes per restaurant."""
     return ops.delivery_quantiles(st.delivery_durations(_clean_status(spark, root)),
                                   _orders(spark, root), accuracy)

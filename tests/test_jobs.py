@@ -78,8 +78,9 @@ def test_approx_distinct_within_bound(spark):
             assert abs(got[k] - v) <= 0.05 * v, (rsd, k, got[k], v)
 
 
-def test_delivery_quantile_ranks(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_delivery_quantile_ranks(spark, scale):
+    root = data_dir(scale)
     q = {r.restaurant_cnpj: r for r in orders.delivery_time_quantiles(spark, root).collect()}
     d = orders.delivery_durations(spark, root).join(
         orders.order_dedup(spark, root).select("order_id", "restaurant_cnpj"), "order_id")
