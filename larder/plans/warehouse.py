@@ -132,10 +132,13 @@ def reload_drivers_from_bronze(spark: SparkSession, lake: str | None = None) ->
     return load_warehouse(spark, bronze, "drivers")
 
 
-def driver_preview_load(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def driver_preview_load(spark: SparkSession, root: str, n: int = 10, jdbc_url: str | None = None) -> DataFrame:
     """Manual run: a ten-driver preview, and, as a separate step, a reload of the
-    warehouse drivers table from the bronze snapshot already in the lake."""
-    preview = driver_preview(spark, read_table(spark, root, "drivers"), n)
+    warehouse drivers table from the bronze snapshot already in the lake.
+
+    From a JDBC source the limit is pushed into the database query where the
+    dialect supports it, so only ``n`` rows are read."""
+    preview = driver_preview(spark, relational_source(spark, root, "drivers", jdbc_url), n)
     reload_drivers_from_bronze(spark)
     return preview
 

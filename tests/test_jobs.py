@@ -175,3 +175,9 @@ def test_keyed_fetch_picks_each_assets_price(spark):
     keys = spark.createDataFrame([("bitcoin",), ("ethereum",), ("dogecoin",)], "asset string")
     got = {r.asset: r.usd for r in keyed_fetch(keys, "https://prices.example/simple?ids={key}", transport).collect()}
     assert got == {"bitcoin": 70000.0, "ethereum": 10.0, "dogecoin": None}
+
+
+def test_cli_relational_mode(spark, capsys):
+    assert cli.main(["relational", "--root", data_dir("odd")]) == 0
+    printed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert set(printed) == {"drivers", "restaurants"} and all(v > 0 for v in printed.values())
