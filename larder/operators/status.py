@@ -59,7 +59,7 @@ def _packed(ts: Column, status: Column) -> Column:
 def _unpack(best: Column) -> tuple[Column, Column]:
     names = F.array(*[F.lit(s) for s in STATUSES])
     status = F.element_at(names, F.pmod(best, F.lit(16)).cast("int"))
-    when = F.timestamp_add("MICROSECOND", F.floor(best / 16), temporal.epoch())
+    when = F.timestamp_add("MICROSECOND", F.shiftright(best, 4), temporal.epoch())
     return status, when
 
 

@@ -150,3 +150,14 @@ def test_keyed_price_bodies(spark):
     for k in (3, 4, 5, 6, 8):
         assert got[k] == (None, False), k
     assert got[7] == (0.2, True)
+
+
+def test_latest_status_far_future_and_past(spark):
+    rows = [("a", "Delivered", dt.datetime(2099, 12, 31, 23, 59, 59, 999999)),
+            ("a", "Completed", dt.datetime(2099, 12, 31, 23, 59, 59, 999999)),
+            ("b", "Order Placed", dt.datetime(1960, 1, 1, 0, 0, 0, 1)),
+            ("b", "Accepted", dt.datetime(1959, 12, 31, 23, 59, 59))]
+    df = spark.createDataFrame(rows, "order_id string, status string, timestamp timestamp_ntz")
+    got = {r.order_id: (r.status, r.status_time, r.events) for r in status.current_status(df).collect()}
+    assert got["a"] == ("Completed", dt.datetime(2099, 12, 31, 23, 59, 59, 999999), 2)
+    assert got["b"] == ("Order Placed", dt.datetime(1960, 1, 1, 0, 0, 0, 1), 2)
