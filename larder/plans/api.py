@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import prices
+from larder.operators.prices import DEFAULT_ROSTER, DEFAULT_ROSTER_NUMBER
 from larder.session import job_dir
 from larder.sinks.lake import write_parquet
 from larder.tables import read_table
@@ -150,3 +151,26 @@ SELECT endpoint, r.asset, CASE WHEN http_status IS NULL THEN 'no_response'
 FROM api_responses r LEFT JOIN k USING (response_id)
 GROUP BY ALL
 """
+
+_FALLBACK_VALUES = ", ".join(f"({i}, '{craft}', '{name}')" for i, (craft, name) in enumerate(DEFAULT_ROSTER, 1))
+
+ROSTER_PEOPLE_SQL = f"""
+WITH r AS (
+  SELECT response_id, body, {_PEOPLE_OK} AS good FROM api_responses WHERE endpoint = 'people'),
+fallback(position, craft, name) AS (VALUES {_FALLBACK_VALUES}),
+listed AS (
+  SELECT response_id, body, CAST(json_extract(body, '$.number') AS INT) AS number,
+         unnest(range(CAST(json_array_length(json_extract(body, '$.people')) AS BIGINT))) AS i
+  FROM r WHERE good),
+people AS (
+  SELECT response_id, CAST(i + 1 AS INT) AS position, number,
+         json_extract_string(body, '$.people[' || i || '].name') AS name,
+         json_extract_string(body, '$.people[' || i || '].craft') AS craft, false AS used_fallback
+  FROM listed
+  UNION ALL
+  SELECT r.response_id, CAST(f.position AS INT), {DEFAULT_ROSTER_NUMBER}, f.name, f.craft, true
+  FROM r, fallback f WHERE NOT r.good)
+SELECT response_id, position, number, name, craft, used_fallback,
+       name || ' is currently in space flying on the ' || craft || '! Hello! :)' AS message
+FROM people
+"""

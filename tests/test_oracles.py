@@ -17,6 +17,7 @@ CASES = [
     (api.price_tier, api.PRICE_TIER_SQL),
     (api.latest_asset_price, api.LATEST_ASSET_PRICE_SQL),
     (api.api_outcome_summary, api.API_OUTCOME_SUMMARY_SQL),
+    (api.roster_people, api.ROSTER_PEOPLE_SQL),
     (orders.order_dedup, orders.ORDER_DEDUP_SQL),
     (orders.late_order_arrivals, orders.LATE_ORDER_ARRIVALS_SQL),
     (orders.order_enrichment, orders.ORDER_ENRICHMENT_SQL),
