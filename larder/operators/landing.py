@@ -95,15 +95,35 @@ def load_entity(lines: DataFrame, system: str, entity: str) -> DataFrame:
     return _typed(parse_lines(lines, system, entity), system, entity)
 
 
+def line_reason(record: Column, system: Column, entity: Column) -> Column:
+    """Why a line cannot be read against its entity's schema (null when it can):
+    ``malformed`` or ``type``.  Lines of unknown entities are not classified."""
+    reason = None
+    for (s, e), ddl in ENTITY_SCHEMAS.items():
+        corrupt = F.from_json(record, ddl + ", _corrupt_record string", JSON_OPTIONS)["_corrupt_record"]
+        this = (F.when(~is_object_text(record), F.lit("malformed"))
+                 .when(corrupt.isNotNull(), F.lit("type")))
+        cond = (system == s) & (entity == e)
+        reason = F.when(cond, this) if reason is None else reason.when(cond, this)
+    return reason
+
+
+def classify(lines: DataFrame) -> DataFrame:
+    """Each distinct landing line of the four entities, once, with its reason
+    (null when readable) and how many times it arrived.  One shuffle."""
+    known = None
+    for s, e in ENTITY_SCHEMAS:
+        cond = (F.col("system") == s) & (F.col("entity") == e)
+        known = cond if known is None else known | cond
+    distinct = (lines.filter(known).groupBy("file_name", "line_no", "system", "entity", "record")
+                .agg(F.count(F.lit(1)).alias("copies")))
+    return distinct.withColumn("reason", line_reason(F.col("record"), F.col("system"), F.col("entity")))
+
+
 def rejects(lines: DataFrame) -> DataFrame:
     """Quarantine of all four entities' unreadable lines, with the reason."""
-    parts = [parse_lines(lines, s, e).filter(F.col("reason").isNotNull())
-             .select("file_name", "line_no", "system", "entity", "record", "reason")
-             for (s, e) in ENTITY_SCHEMAS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (classify(lines).filter(F.col("reason").isNotNull())
+            .select("file_name", "line_no", "system", "entity", "record", "reason"))
 
 
 def split_entity(lines: DataFrame, system: str, entity: str) -> tuple[DataFrame, DataFrame]:
@@ -125,12 +145,15 @@ def subcategory_mismatches(crm: DataFrame) -> DataFrame:
 
 def file_summary(lines: DataFrame) -> DataFrame:
     """Per landing file: its run id, lines received (repeats included),
-    distinct lines, and distinct lines quarantined."""
+    distinct lines, and distinct lines quarantined.  Two shuffles: one to
+    classify distinct lines, one to roll them up per file."""
     name = F.element_at(F.split(F.col("file_name"), "/"), -1)
-    counts = (lines.groupBy("file_name", "system", "entity")
-              .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("line_no").alias("distinct_lines")))
-    bad = rejects(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
-    return (counts.join(bad, "file_name", "left")
+    per_line = (lines.groupBy("file_name", "line_no", "system", "entity", "record")
+                .agg(F.count(F.lit(1)).alias("copies"))
+                .withColumn("reason", line_reason(F.col("record"), F.col("system"), F.col("entity"))))
+    return (per_line.groupBy("file_name", "system", "entity")
+            .agg(F.sum("copies").cast("bigint").alias("lines"),
+                 F.count(F.lit(1)).alias("distinct_lines"),
+                 F.count("reason").alias("rejected"))
             .select("file_name", "system", "entity", F.substring(name, 1, 19).alias("run_id"),
-                    "lines", "distinct_lines",
-                    F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint").alias("rejected")))
+                    "lines", "distinct_lines", "rejected"))
