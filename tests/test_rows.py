@@ -86,3 +86,35 @@ def test_hot_parent_value_spreads(spark):
     out = rows.sample_foreign_key(children, "cid", parent, "v", "fk", seed=5, tag="hot")
     share = out.filter("fk = 'hot'").count() / 9000
     assert 0.30 < share < 0.37
+
+
+def test_table_definition_rejects(spark):
+    from larder.operators import relational as rel
+    from larder.tables import DRIVERS, RESTAURANTS
+    import datetime as dt
+    t = dt.datetime(2026, 9, 1)
+    # Driver rows invented for the test: a 15-character cpf, a null uuid, an overlong make.
+    drivers = spark.createDataFrame([
+        (1, "u1", "Ana", "Lima", None, "X", "Y", "1", "AB123456", "Car", "Make", "Model", 2000, "ABC123",
+         "529.982.247-255", t, 0),
+        (2, None, "Bo", "Ng", None, "X", "Y", "1", "AB123456", "Car", "Make", "Model", 2000, "ABC123",
+         "529.982.247-25", t, 0),
+        (3, "u3", "Cy", "Ro", None, "X", "Y", "1", "AB123456", "Car", "M" * 256, "Model", 2000, "ABC123",
+         "529.982.247-25", t, 0),
+        (4, "u4", None, "Ok", None, None, None, None, None, None, None, None, None, None, "1", t, 0),
+    ], DRIVERS)
+    valid, rejects = rel.split_drivers(drivers)
+    assert {r.driver_id: r.reasons for r in rejects.collect()} == {1: ["cpf"], 2: ["uuid"], 3: ["vehicle_make"]}
+    assert [r.driver_id for r in valid.collect()] == [4]
+    # Restaurant rows invented for the test: rating 12.5, NaN rating, bad hours, a valid one.
+    rest = spark.createDataFrame([
+        (1, "u1", "N", "A", "C", "K", "1", "Italian", "10:00 AM", "10:00 PM", 12.5, 1, "11.222.333/0001-81", t, 0),
+        (2, "u2", "N", "A", "C", "K", "1", "Italian", "10:00 AM", "10:00 PM", float("nan"), 1, "x", t, 0),
+        (3, "u3", "N", "A", "C", "K", "1", "Italian", "25:61 PM", "22:00", 4.25, 1, "x", t, 0),
+        (4, "u4", "N", "A", "C", "K", "1", "Italian", " 9:30 pm", None, 4.25, 1, "x", t, 0),
+    ], RESTAURANTS)
+    valid, rejects = rel.split_restaurants(rest)
+    assert {r.restaurant_id: r.reasons for r in rejects.collect()} == \
+        {1: ["average_rating"], 2: ["average_rating"], 3: ["opening_time"]}
+    ok = valid.first()
+    assert (ok.restaurant_id, ok.opening_time, ok.closing_time, str(ok.average_rating)) == (4, "21:30:00", None, "4.25")
