@@ -45,13 +45,20 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def _log_writer(log_path: str, fn: Callable[[DataFrame, int], DataFrame | None]):
+def _log_writer(log_path: str, fn: Callable[[DataFrame, int], DataFrame | None], reuse: bool = False):
     """A foreachBatch function writing ``fn``'s result for each micro-batch into
-    ``<log>/batch=<id>``, replacing that folder if the batch is replayed."""
+    ``<log>/batch=<id>``, replacing that folder if the batch is replayed.
+    With ``reuse`` the micro-batch is cached while ``fn`` reads it more than once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = fn(batch, batch_id)
-        if out is not None:
-            out.write.mode("overwrite").parquet(f"{log_path}/{LOG_PARTITION}={batch_id}")
+        if reuse:
+            batch = batch.persist()
+        try:
+            out = fn(batch, batch_id)
+            if out is not None:
+                out.write.mode("overwrite").parquet(f"{log_path}/{LOG_PARTITION}={batch_id}")
+        finally:
+            if reuse:
+                batch.unpersist()
     return write
 
 
@@ -110,7 +117,7 @@ def order_feed_dedup(spark: SparkSession, source: str, log_path: str, checkpoint
         return first.join(seen, "order_id", "left_anti")
 
     stream = _source(spark, source, FOOD_ORDERS, files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(_log_writer(log_path, step))
+    writer = (stream.writeStream.foreachBatch(_log_writer(log_path, step, reuse=True))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
