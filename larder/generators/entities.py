@@ -18,7 +18,7 @@ from larder.functions import draws as d
 from larder.functions import taxid, temporal, text
 from larder.generators import vocab as V
 from larder.operators.landing import CRM_CATEGORIES
-from larder.operators.rows import sample_foreign_key
+from larder.operators.rows import sample_foreign_key, sample_foreign_keys
 
 
 def _id() -> Column:
@@ -319,10 +319,11 @@ def orders(spark: SparkSession, n: int, seed: int, as_of: datetime, parents: dic
         time_in_year(seed, "order.date", as_of).alias("order_date"),
         money_steps(seed, "order.total", 9999, 100).alias("total_amount"),
     )
-    for out_col, spec in parents.items():
-        parent, parent_col = spec[0], spec[1]
-        ordinal = spec[2] if len(spec) > 2 else None
-        base = sample_foreign_key(base, "id", parent, parent_col, out_col, seed, f"order.{out_col}", ordinal)
+    if all(len(spec) > 2 for spec in parents.values()):
+        for out_col, (parent, parent_col, ordinal) in parents.items():
+            base = sample_foreign_key(base, "id", parent, parent_col, out_col, seed, f"order.{out_col}", ordinal)
+    else:
+        base = sample_foreign_keys(base, "id", {k: (v[0], v[1]) for k, v in parents.items()}, seed, "order")
     return base.select("order_id", "user_id", "restaurant_cnpj", "menu_id", "driver_license_number",
                        "order_date", "total_amount", "payment_id")
 

@@ -146,6 +146,44 @@ def sample_foreign_key(children: DataFrame, child_key: str, parent: DataFrame, p
     return drawn.join(numbered, "_ord", "left").withColumnRenamed("_v", out_col).drop("_ord")
 
 
+def sample_foreign_keys(children: DataFrame, child_key: str,
+                        parents: dict[str, tuple[DataFrame, str]], seed: int, tag: str) -> DataFrame:
+    """``sample_foreign_key`` for several key columns at once.
+
+    All parents' non-null values are numbered in one pass, as one table keyed
+    by (column, value); the per-column ranges are a handful of rows.  Each
+    child draws one ordinal per column inside its column's range, all draws
+    meet the numbered values in a single equi-join, and one aggregation on
+    the child's columns folds them back into one row per child.  Values are
+    carried as text and cast back to each parent column's type.
+    """
+    outs = list(parents)
+    types = {out: df.schema[col].dataType for out, (df, col) in parents.items()}
+    values = None
+    for out, (df, col) in parents.items():
+        v = df.select(F.lit(out).alias("_col"), F.col(col).cast("string").alias("_v")).filter(F.col("_v").isNotNull())
+        values = v if values is None else values.unionByName(v)
+    values = values.withColumn("_tie", F.monotonically_increasing_id())
+    numbered = dense_ordinal(values, ["_col", "_v", "_tie"], "_ord").drop("_tie")
+    ranges = {r["_col"]: (r["start"], r["n"]) for r in
+              numbered.groupBy("_col").agg(F.min("_ord").alias("start"), F.count(F.lit(1)).alias("n")).collect()}
+    empty = [out for out in outs if out not in ranges]
+    if empty:
+        raise ValueError(f"parent columns with no non-null values to draw from: {empty}")
+    draws = F.array(*[
+        F.struct(F.lit(out).alias("_col"),
+                 (F.lit(ranges[out][0]) + F.pmod(F.xxhash64(F.lit(int(seed)), F.lit(f"{tag}.{out}"),
+                                                            F.col(child_key)), F.lit(ranges[out][1])))
+                 .alias("_ord"))
+        for out in outs])
+    keys = children.columns
+    drawn = children.select(*keys, F.inline(draws))
+    matched = drawn.join(numbered.select("_ord", "_v"), "_ord")
+    folded = matched.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("_col") == out, F.col("_v"))).cast(types[out]).alias(out) for out in outs])
+    return folded
+
+
 def positional_attach(df: DataFrame, position: str, values: DataFrame, value_position: str,
                       value_col: str, out_col: str) -> DataFrame:
     """Give row i the i-th supplied value; surplus values are ignored and a

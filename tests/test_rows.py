@@ -118,3 +118,22 @@ def test_table_definition_rejects(spark):
         {1: ["average_rating"], 2: ["average_rating"], 3: ["opening_time"]}
     ok = valid.first()
     assert (ok.restaurant_id, ok.opening_time, ok.closing_time, str(ok.average_rating)) == (4, "21:30:00", None, "4.25")
+
+
+def test_sample_foreign_keys_together(spark):
+    children = spark.range(0, 6000).withColumnRenamed("id", "cid")
+    # Two invented parents: text values with a repeat, and numbers.
+    a = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), (None,)], "v string")
+    b = spark.createDataFrame([(10,), (20,)], "n bigint")
+    out = rows.sample_foreign_keys(children, "cid", {"x": (a, "v"), "y": (b, "n")}, seed=4, tag="t")
+    got = out.collect()
+    assert len(got) == 6000 and out.schema["y"].dataType.simpleString() == "bigint"
+    xs = collections.Counter(r.x for r in got)
+    ys = collections.Counter(r.y for r in got)
+    assert set(xs) == {"a", "b", "c"} and 2600 < xs["a"] < 3400
+    assert set(ys) == {10, 20} and 2700 < ys[10] < 3300
+    again = rows.sample_foreign_keys(children.repartition(5), "cid", {"x": (a, "v"), "y": (b, "n")}, seed=4, tag="t")
+    assert sorted(map(tuple, got)) == sorted(map(tuple, again.collect()))
+    empty = spark.createDataFrame([(None,)], "v string")
+    with pytest.raises(ValueError):
+        rows.sample_foreign_keys(children, "cid", {"x": (a, "v"), "z": (empty, "v")}, seed=4, tag="t")
