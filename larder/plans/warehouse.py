@@ -176,13 +176,15 @@ def merge_orders(spark: SparkSession, batch: DataFrame, lake_table: str) -> int:
 
     The table is partitioned by order_day; the anti-join matches on
     (order_day, order_id), so only the partitions of the batch's days are
-    read.  The rows to insert are materialised before the append, so a retry
-    cannot read the table it is changing.  Returns the inserted count.
+    read.  When the table already exists the rows to insert are materialised
+    before the append, so a retry cannot read the table it is changing.  The
+    inserted count is observed during the write.
     """
     first = order_ops.order_dedup(batch).withColumn("order_day", F.to_date("order_date"))
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(lake_table)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
+    exists = fs.exists(jvm_path)
+    if exists:
         present = spark.read.schema(FOOD_ORDERS + ", order_day date").parquet(lake_table) \
             .select("order_day", "order_id")
         # The batch's order days are a short list (one row per day, bounded by
@@ -195,11 +197,14 @@ def merge_orders(spark: SparkSession, batch: DataFrame, lake_table: str) -> int:
         first = first.join(present, ["order_day", "order_id"], "left_anti")
     # Range-partitioned on (order_day, order_id): each task writes a few
     # contiguous days, and a large day is split across tasks.
-    new = cut_lineage(first.select(*order_ops.ORDER_COLUMNS, "order_day")
-                      .repartitionByRange("order_day", "order_id"))
-    inserted = new.count()
-    write_parquet(new, lake_table, mode="append", partition_by=["order_day"])
-    return inserted
+    new = first.select(*order_ops.ORDER_COLUMNS, "order_day").repartitionByRange("order_day", "order_id")
+    if exists:
+        # Materialised before the append, so the rows written are exactly the
+        # rows checked, even if a task is retried after the append began.
+        new = cut_lineage(new)
+    counted, obs = audited(new, "orders_merge")
+    write_parquet(counted, lake_table, mode="append", partition_by=["order_day"])
+    return obs.get.get("rows", 0)
 
 
 def orders_merge_into_lake(spark: SparkSession, root: str, lake_table: str | None = None) -> DataFrame:
