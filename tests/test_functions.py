@@ -24,6 +24,7 @@ def test_check_digit_vectors(spark):
 
 
 def test_cpf_check_forms(spark):
+    # Tax ids made up for the test from the public check-digit rule, some deliberately malformed.
     values = ["529.982.247-25", "52998224725", "529.982.247-26", " 529.982.247-25",
               "529.982.247-2", "5299822472500", None]
     df = one_col(spark, values)
@@ -39,6 +40,7 @@ def test_cpf_check_forms(spark):
 
 
 def test_cnpj_check_forms(spark):
+    # Company tax ids made up for the test, some deliberately malformed.
     df = one_col(spark, ["11.222.333/0001-81", "11222333000181", "11.222.333/0001-82", "11.222.333/0001"])
     wf, canon, valid = taxid.cnpj_check(F.col("v"))
     got = {r.v: (r.wf, r.c, r.ok) for r in df.select("v", wf.alias("wf"), canon.alias("c"),
@@ -70,6 +72,7 @@ def test_timestamp_texts(spark):
 
 
 def test_extended_json_dates(spark):
+    # Extended JSON values made up for the test, including malformed ones.
     cases = {
         '{"$date": "2024-01-01T00:00:00Z"}': dt.datetime(2024, 1, 1),
         '{ "$date" : {"$numberLong": "-1000"} }': dt.datetime(1969, 12, 31, 23, 59, 59),

@@ -51,6 +51,7 @@ def test_roster_on_odd_rows(spark):
 
 
 def test_http_fetch_with_injected_transport(spark):
+    # A made-up transport: no network call; it answers, fails or times out by URL.
     def transport(url, params, timeout):
         if "boom" in url:
             raise TimeoutError("timed out")
