@@ -120,6 +120,16 @@ def classify(lines: DataFrame) -> DataFrame:
     return distinct.withColumn("reason", line_reason(F.col("record"), F.col("system"), F.col("entity")))
 
 
+def typed_from_classified(classified: DataFrame, system: str, entity: str) -> DataFrame:
+    """The typed rows of one entity from ``classify`` output (readable lines only)."""
+    ddl = ENTITY_SCHEMAS[(system, entity)]
+    rows = classified.filter((F.col("system") == system) & (F.col("entity") == entity)
+                             & F.col("reason").isNull())
+    parsed = rows.select("file_name", "line_no", "reason",
+                         F.from_json(F.col("record"), ddl + ", _corrupt_record string", JSON_OPTIONS).alias("_j"))
+    return _typed(parsed, system, entity)
+
+
 def rejects(lines: DataFrame) -> DataFrame:
     """Quarantine of all four entities' unreadable lines, with the reason."""
     return (classify(lines).filter(F.col("reason").isNotNull())

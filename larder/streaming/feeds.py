@@ -208,19 +208,25 @@ def landing_ingest(spark: SparkSession, source: str, bronze: str, checkpoint: st
     unreadable lines; a line repeated in a file is written once.
 
     A source file is always read whole within one micro-batch, so repeated
-    lines of a file meet in the same batch and a per-batch ``distinct``
-    removes them.  Each micro-batch is split per (system, entity) and written
+    lines of a file meet in the same batch, where one aggregation keeps each
+    distinct line once and classifies it.  Each micro-batch is then split per
+    (system, entity) and written
     to ``<bronze>/<system>_<entity>/batch=<id>`` and
     ``<bronze>/_quarantine/<system>_<entity>/batch=<id>``, replaced on replay.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for system, entity in landing_ops.ENTITY_SCHEMAS:
-            name = f"{system}_{entity}"
-            typed, bad = landing_ops.split_entity(batch, system, entity)
-            typed.write.mode("overwrite").parquet(f"{bronze}/{name}/{LOG_PARTITION}={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{bronze}/_quarantine/{name}/{LOG_PARTITION}={batch_id}")
-        batch.unpersist()
+        classified = landing_ops.classify(batch).persist()
+        try:
+            for system, entity in landing_ops.ENTITY_SCHEMAS:
+                name = f"{system}_{entity}"
+                typed = landing_ops.typed_from_classified(classified, system, entity)
+                bad = classified.filter((F.col("system") == system) & (F.col("entity") == entity)
+                                        & F.col("reason").isNotNull()) \
+                    .select("file_name", "line_no", "system", "entity", "record", "reason")
+                typed.write.mode("overwrite").parquet(f"{bronze}/{name}/{LOG_PARTITION}={batch_id}")
+                bad.write.mode("overwrite").parquet(f"{bronze}/_quarantine/{name}/{LOG_PARTITION}={batch_id}")
+        finally:
+            classified.unpersist()
 
     stream = _source(spark, source, LANDING_RECORDS, files_per_trigger)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
