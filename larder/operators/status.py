@@ -131,3 +131,32 @@ def timeline(starts: DataFrame, seed: int, key: str = "order_id", start: str = "
         events.append(F.struct(F.lit(step).alias("step"), F.lit(name).alias("status"),
                                F.timestamp_add("MINUTE", offset, F.col(start)).alias("timestamp")))
     return starts.select(key, F.inline(F.array(*events)))
+
+
+def anomalies(cleaned: DataFrame) -> DataFrame:
+    """Orders whose status history skips a step or runs backwards in time.
+
+    Per order, the first time of each of the nine steps is one conditional
+    minimum (a fixed-width hash aggregate, pre-aggregated per map task, so the
+    busiest order costs no more than any other).  ``missing_steps`` lists the
+    steps absent below the furthest step reached; ``out_of_order`` is true
+    when some step first occurs before an earlier step's first occurrence.
+    """
+    firsts = [F.min(F.when(F.col("status") == name, F.col("timestamp"))).alias(f"_f{k}")
+              for k, name in enumerate(STATUSES, 1)]
+    per_order = cleaned.groupBy("order_id").agg(*firsts)
+    f = [F.col(f"_f{k}") for k in range(1, len(STATUSES) + 1)]
+    reached = F.greatest(*[F.when(fk.isNotNull(), F.lit(k)) for k, fk in enumerate(f, 1)])
+    missing = F.array_compact(F.array(*[F.when(fk.isNull() & (reached > k), F.lit(STATUSES[k - 1]))
+                                        for k, fk in enumerate(f, 1)]))
+    running, backwards = f[0], []
+    for fk in f[1:]:
+        backwards.append(F.coalesce(fk < running, F.lit(False)))
+        running = F.greatest(running, fk)
+    out_of_order = backwards[0]
+    for b in backwards[1:]:
+        out_of_order = out_of_order | b
+    names = F.array(*[F.lit(s) for s in STATUSES])
+    return (per_order.select("order_id", F.element_at(names, reached).alias("last_step"),
+                             missing.alias("missing_steps"), out_of_order.alias("out_of_order"))
+            .filter((F.size("missing_steps") > 0) | F.col("out_of_order")))

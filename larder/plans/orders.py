@@ -112,6 +112,11 @@ def driver_daily_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return ops.driver_daily_deliveries(st.delivery_durations(_clean_status(spark, root)), _orders(spark, root))
 
 
+def order_status_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose cleaned status history skips a step or runs backwards in time."""
+    return st.anomalies(_clean_status(spark, root))
+
+
 # Equivalent SQL (DuckDB), an independent statement of the results, for the order and status jobs.
 ORDER_DEDUP_SQL = """
 SELECT order_id, user_id, restaurant_cnpj, menu_id, driver_license_number, order_date,
@@ -249,3 +254,25 @@ FROM d JOIN o USING (order_id) GROUP BY ALL
 APPROX_DISTINCT_CUSTOMERS_PER_RESTAURANT_SQL = """
 SELECT restaurant_cnpj, CAST(count(DISTINCT user_id) AS DOUBLE) AS customers FROM food_orders GROUP BY 1
 """
+
+_STEP_NAMES = ["Order Placed", "In Analysis", "Accepted", "Preparing", "Ready for Pickup", "Picked Up",
+               "Out for Delivery", "Delivered", "Completed"]
+_FIRSTS = ",\n       ".join(f"min(CASE WHEN status = '{n}' THEN timestamp END) AS f{k}"
+                             for k, n in enumerate(_STEP_NAMES, 1))
+_REACHED = "greatest(" + ", ".join(f"CASE WHEN f{k} IS NOT NULL THEN {k} END" for k in range(1, 10)) + ")"
+_MISSING = "list_filter([" + ", ".join(
+    f"CASE WHEN f{k} IS NULL AND reached > {k} THEN '{n}' END" for k, n in enumerate(_STEP_NAMES, 1)) \
+    + "], lambda x: x IS NOT NULL)"
+_RUNNING = ["f1"]
+for _k in range(2, 10):
+    _RUNNING.append(f"greatest({_RUNNING[-1]}, f{_k})")
+_BACKWARDS = " OR ".join(f"coalesce(f{k} < {_RUNNING[k - 2]}, false)" for k in range(2, 10))
+
+ORDER_STATUS_ANOMALIES_SQL = f"""
+WITH firsts AS (SELECT order_id, {_FIRSTS} FROM ({STATUS_CLEAN_SQL}) GROUP BY order_id),
+flags AS (SELECT order_id, {_REACHED} AS reached, * EXCLUDE (order_id) FROM firsts)
+SELECT order_id, ['Order Placed', 'In Analysis', 'Accepted', 'Preparing', 'Ready for Pickup', 'Picked Up', 'Out for Delivery', 'Delivered', 'Completed'][reached] AS last_step, {_MISSING} AS missing_steps,
+       ({_BACKWARDS}) AS out_of_order
+FROM flags
+WHERE len({_MISSING}) > 0 OR ({_BACKWARDS})
+"""

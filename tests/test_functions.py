@@ -164,3 +164,16 @@ def test_latest_status_far_future_and_past(spark):
     got = {r.order_id: (r.status, r.status_time, r.events) for r in status.current_status(df).collect()}
     assert got["a"] == ("Completed", dt.datetime(2099, 12, 31, 23, 59, 59, 999999), 2)
     assert got["b"] == ("Order Placed", dt.datetime(1960, 1, 1, 0, 0, 0, 1), 2)
+
+
+
+def test_status_anomalies(spark):
+    t = dt.datetime(2026, 9, 1, 12)
+    m = dt.timedelta(minutes=1)
+    # Status events made up for the test: a clean order, a skipped step, a step back in time.
+    rows = [("ok", "Order Placed", t), ("ok", "In Analysis", t + m),
+            ("skip", "Order Placed", t), ("skip", "Accepted", t + m),
+            ("back", "Order Placed", t + 5 * m), ("back", "In Analysis", t)]
+    df = spark.createDataFrame(rows, "order_id string, status string, timestamp timestamp_ntz")
+    got = {r.order_id: (r.last_step, r.missing_steps, r.out_of_order) for r in status.anomalies(df).collect()}
+    assert got == {"skip": ("Accepted", ["In Analysis"], False), "back": ("In Analysis", [], True)}

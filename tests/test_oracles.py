@@ -31,6 +31,7 @@ CASES = [
     (orders.delivery_durations, orders.DELIVERY_DURATIONS_SQL),
     (orders.status_funnel, orders.STATUS_FUNNEL_SQL),
     (orders.driver_daily_deliveries, orders.DRIVER_DAILY_DELIVERIES_SQL),
+    (orders.order_status_anomalies, orders.ORDER_STATUS_ANOMALIES_SQL),
     (orders.approx_distinct_customers_per_restaurant, orders.APPROX_DISTINCT_CUSTOMERS_PER_RESTAURANT_SQL),
     (documents.normalize_documents, documents.NORMALIZE_DOCUMENTS_SQL),
     (documents.derive_identity, documents.DERIVE_IDENTITY_SQL),

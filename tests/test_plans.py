@@ -16,6 +16,7 @@ JOBS = [api.keyed_prices, api.price_tier, api.latest_asset_price, api.api_outcom
         orders.business_interval_counts, orders.approx_distinct_customers_per_restaurant,
         orders.delivery_time_quantiles, orders.status_clean, orders.current_order_status,
         orders.delivery_durations, orders.status_funnel, orders.status_timeline, orders.driver_daily_deliveries,
+        orders.order_status_anomalies,
         documents.user_docs_dedup, documents.payments_by_user, documents.normalize_documents,
         relational.driver_cpf_check, relational.driver_rejects, relational.restaurant_rejects,
         relational.driver_id_collisions, landing.landing_rejects, landing.landing_file_summary]
