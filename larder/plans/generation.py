@@ -8,6 +8,7 @@ data they stand in for.
 
 from __future__ import annotations
 
+import calendar
 import logging
 from datetime import datetime
 
@@ -266,7 +267,8 @@ def seed_documents_run(spark: SparkSession, root: str, target: str | None = None
     if n is None:
         n = _count(spark, root, "user_docs")
     target = (target or job_dir(spark, "documents")).rstrip("/")
-    seconds = int(run_time.timestamp())
+    # Object ids carry the run's wall time as UTC seconds, whatever the machine's zone.
+    seconds = calendar.timegm(run_time.timetuple())
 
     def object_id(kind: int) -> F.Column:
         return F.concat(F.lower(F.lpad(F.hex(F.lit(seconds)), 8, "0")), F.lit(f"{kind:02x}"),
