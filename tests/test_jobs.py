@@ -120,6 +120,9 @@ def test_seed_documents_pairs_tax_ids(spark):
     target = tempfile.mkdtemp(prefix="docs-")
     out = generation.seed_documents_run(spark, data_dir("odd"), target=target, n=40, seed=2,
                                         run_time=dt.datetime(2026, 12, 2))
+    from larder.functions import text
+    stamps = {r.t for r in out.select(text.object_id_time(F.col("_id")).alias("t")).distinct().collect()}
+    assert stamps == {dt.datetime(2026, 12, 2)}
     users = {r._pos: r.cpf for r in out.filter("collection = 'users'").collect()}
     pays = {r._pos: r.cpf for r in out.filter("collection = 'payments'").collect()}
     assert users == pays and len(users) == 40
