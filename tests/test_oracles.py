@@ -65,3 +65,18 @@ CASES = [
 def test_matches_equivalent_sql(spark, job, sql, scale):
     root = data_dir(scale)
     assert_matches_sql(job(spark, root), sql, root)
+
+
+LARGER = [(orders.order_enrichment, orders.ORDER_ENRICHMENT_SQL),
+          (orders.orphan_order_keys, orders.ORPHAN_ORDER_KEYS_SQL),
+          (orders.current_order_status, orders.CURRENT_ORDER_STATUS_SQL),
+          (orders.restaurant_daily_orders, orders.RESTAURANT_DAILY_ORDERS_SQL),
+          (api.api_outcome_summary, api.API_OUTCOME_SUMMARY_SQL),
+          (relational.seed_restaurants, relational.SEED_RESTAURANTS_SQL),
+          (documents.payments_by_user, documents.PAYMENTS_BY_USER_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", LARGER, ids=[c[0].__name__ for c in LARGER])
+def test_matches_equivalent_sql_on_larger_sample(spark, job, sql):
+    root = data_dir("sf0.1")
+    assert_matches_sql(job(spark, root), sql, root)
