@@ -119,3 +119,14 @@ def test_refresh_from_jdbc_source(spark):
     assert out.table.count() == drivers.count()
     expected = warehouse.driver_preview(spark, drivers, drivers.count() + 1)
     assert sorted(map(tuple, out.table.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_driver_preview_is_a_sub_multiset(spark):
+    import collections
+    root = data_dir("odd")
+    preview = [tuple(r) for r in warehouse.driver_preview_load(spark, root).collect()]
+    source = collections.Counter(tuple(r) for r in
+                                 warehouse.driver_preview(spark, read_table(spark, root, "drivers"), 10**9).collect())
+    assert len(preview) == min(10, sum(source.values()))
+    for row, n in collections.Counter(preview).items():
+        assert source[row] >= n
