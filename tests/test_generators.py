@@ -140,3 +140,13 @@ def test_status_timeline_gaps(spark):
         assert [e.step for e in events] == list(range(1, 10))
         gaps = [(b.timestamp - a.timestamp).total_seconds() / 60 for a, b in zip(events, events[1:])]
         assert all(5 <= g <= 15 and g == int(g) for g in gaps)
+
+
+def test_status_timeline_independent_of_partitioning(spark):
+    from larder.operators import status as st
+    starts = spark.range(0, 500).select(F.concat(F.lit("o"), F.col("id").cast("string")).alias("order_id"),
+                                        F.lit("2026-09-01 10:00:00").cast("timestamp_ntz").alias("start"))
+    a = collect(st.timeline(starts, 9))
+    b = collect(st.timeline(starts.repartition(7), 9))
+    assert a == b and len(a) == 4500
+    assert collect(st.timeline(starts, 10)) != a
