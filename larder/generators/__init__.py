@@ -1,0 +1 @@
+"""Distributed, seeded generators of the food-delivery entities and their enrichment columns."""
