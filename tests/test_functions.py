@@ -177,3 +177,12 @@ def test_status_anomalies(spark):
     df = spark.createDataFrame(rows, "order_id string, status string, timestamp timestamp_ntz")
     got = {r.order_id: (r.last_step, r.missing_steps, r.out_of_order) for r in status.anomalies(df).collect()}
     assert got == {"skip": ("Accepted", ["In Analysis"], False), "back": ("In Analysis", [], True)}
+
+
+def test_custom_tiers_and_route(spark):
+    df = spark.createDataFrame([(v,) for v in [5.0, 10.0, 10.5, 20.0, 20.5, None]], "usd double")
+    bounds = ((20.0, "top"), (10.0, "mid"))
+    rows = df.select(prices.tier(F.col("usd"), bounds, "base").alias("t"),
+                     prices.route_high_low(F.col("usd"), 10.0).alias("r")).collect()
+    assert [r.t for r in rows] == ["base", "base", "mid", "mid", "top", None]
+    assert [r.r for r in rows] == ["low", "low", "high", "high", "high", None]
