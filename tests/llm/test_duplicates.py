@@ -91,6 +91,7 @@ def test_crowds_of_edited_copies(spark, monkeypatch):
 
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(101, 100), (102, 101), (7, 7)]
-    found = components(spark.createDataFrame(links, "x bigint, y bigint")).orderBy("node").collect()
-    assert [tuple(r) for r in found] == [(i, 0) for i in range(1, 41)] + [(101, 100), (102, 100)]
+    for task_links in (1_000_000, 5):  # joined in one task, and in steps across many
+        found = components(spark.createDataFrame(links, "x bigint, y bigint"), task_links).orderBy("node").collect()
+        assert [tuple(r) for r in found] == [(i, 0) for i in range(1, 41)] + [(101, 100), (102, 100)]
     assert components(spark.range(0).select("id", F.col("id").alias("b"))).count() == 0
