@@ -3,15 +3,15 @@
 A public subword vocabulary spans a lattice over each word: every way to spell the word with
 vocabulary strings is a path, and a forward recursion in log space sums the paths'
 probabilities.  Words met in training are strings of the vocabulary too, so frequent words
-have a path of their own.  There is one distribution per language label of the training
+have a path of their own.  There is one set of distributions per language label of the training
 documents; a text's probability is the sum over them, weighted by their share of documents.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from functools import lru_cache, reduce
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,63 +28,114 @@ END = b""  # the token that ends every text
 
 
 class Lattice:
-    """Sums the probabilities of all spellings of a word."""
-
-    def __init__(self, scores: dict[bytes, float]):
-        self._scores: dict[bytes, float | None] = {s[:n]: None for s in scores for n in range(1, len(s))} | scores
-
-    def score(self, word: bytes) -> float:
-        """The natural logarithm of the word's marginal probability."""
-        scores, size = self._scores, len(word)
-        forward = [0.0] + [-math.inf] * size
-        for start in range(size):
-            here = forward[start]
-            if here == -math.inf:
-                continue
-            for end in range(start + 1, size + 1):
-                piece = word[start:end]
-                if piece not in scores:
-                    break  # no vocabulary string starts so
-                own = scores[piece]
-                if own is not None:
-                    new, old = here + own, forward[end]
-                    forward[end] = max(new, old) + math.log1p(math.exp(-abs(new - old))) if old > -math.inf else new
-        return forward[size]
-
-
-@lru_cache(maxsize=2)
-def _processor(model: bytes) -> SentencePieceProcessor:
-    return SentencePieceProcessor(model_proto=model)
-
-
-def _piece_scores(counts: DataFrame, model: bytes) -> dict[bytes, float]:
-    """Log probabilities of the vocabulary's strings in the training words.
-
-    Each distinct word is split as the vocabulary's own scores have it, and counts as often as
-    it occurs.  All single bytes are in the vocabulary, so any word can be spelled.
+    """All spellings of words with vocabulary strings, and their probabilities per class.
+
+    ``scores`` holds the natural logarithm of each string's probability in each class.
     """
-    def count(batches):
-        processor = _processor(model)
-        total = np.zeros(processor.get_piece_size())
-        for batch in batches:
-            split = processor.encode([w.decode() for w in batch.column(0).to_pylist()], num_threads=1)
-            weights = np.repeat(batch.column(1).to_numpy(), [len(ids) for ids in split])
-            total += np.bincount(np.fromiter((i for ids in split for i in ids), np.int64, len(weights)), weights, len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "n"])
-
-    processor = _processor(model)
-    used = counts.where("n > 0").select("word", "n").mapInArrow(count, "piece bigint, n double")
-    seen = {row.piece: row.n for row in used.groupBy("piece").agg(F.sum("n").alias("n")).collect()}
-    size = processor.get_piece_size()
-    total = sum(seen.values()) + 0.1 * size
-    scores = {}
-    for i in range(size):
+
+    def __init__(self, pieces: list[bytes], scores: np.ndarray):
+        self._scores = scores
+        self._numbers = {p[:n]: -1 for p in pieces for n in range(1, len(p))} | {p: i for i, p in enumerate(pieces)}
+
+    def _steps(self, words: list[bytes]) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(start, end, words, strings) for every stretch that vocabulary strings cover, in order."""
+        numbers, steps = self._numbers, defaultdict(lambda: ([], []))
+        for i, word in enumerate(words):
+            for start in range(len(word)):
+                for end in range(start + 1, len(word) + 1):
+                    number = numbers.get(word[start:end])
+                    if number is None:
+                        break  # no vocabulary string starts so
+                    if number >= 0:
+                        at, found = steps[start, end]
+                        at.append(i)
+                        found.append(number)
+        return [(*step, np.array(at), np.array(found)) for step, (at, found) in sorted(steps.items())]
+
+    def _forward(self, words: list[bytes], steps: list) -> np.ndarray:
+        """Log probability of reaching each place of each word, summed over all spellings."""
+        reached = np.full((len(words), max(map(len, words)) + 1, self._scores.shape[1]), -np.inf)
+        reached[:, 0] = 0
+        for start, end, at, found in steps:
+            reached[at, end] = np.logaddexp(reached[at, end], reached[at, start] + self._scores[found])
+        return reached
+
+    def score(self, words: list[bytes]) -> np.ndarray:
+        """The log marginal probability of each word in each class."""
+        return self._forward(words, self._steps(words))[range(len(words)), [len(w) for w in words]]
+
+    def expected(self, words: list[bytes], weights: np.ndarray) -> np.ndarray:
+        """How often each string is expected in the spellings of these words, per class."""
+        steps = self._steps(words)
+        forward = self._forward(words, steps)
+        sizes = [len(w) for w in words]
+        total = forward[range(len(words)), sizes]
+        backward = np.full(forward.shape, -np.inf)
+        backward[range(len(words)), sizes] = 0
+        counts = np.zeros(self._scores.shape)
+        for start, end, at, found in reversed(steps):
+            onward = self._scores[found] + backward[at, end]
+            backward[at, start] = np.logaddexp(backward[at, start], onward)
+            np.add.at(counts, found, weights[at] * np.exp(forward[at, start] + onward - total[at]))
+        return counts
+
+
+def _batches(words: list[bytes], places: int = 200_000) -> Iterator[np.ndarray]:
+    """Positions of words of similar length, so that a batch's lattices take bounded memory."""
+    order = np.argsort([len(w) for w in words], kind="stable")
+    while len(order):
+        sizes = np.array([len(words[i]) + 2 for i in order[:20_000]])
+        n = max(1, int(np.searchsorted(sizes * np.arange(1, len(sizes) + 1), places)))
+        yield order[:n]
+        order = order[n:]
+
+
+def _vocabulary(model: bytes) -> tuple[list[bytes], np.ndarray]:
+    """The strings of a vocabulary and first log probabilities that follow its own scores.
+
+    A string's score is its negative rank, and the share of a rank is taken as its inverse.
+    All single bytes are among the strings, so any word can be spelled.
+    """
+    processor = SentencePieceProcessor(model_proto=model)
+    shares = {}
+    for i in range(processor.get_piece_size()):
         if not (processor.is_control(i) or processor.is_unknown(i)):
             piece = processor.id_to_piece(i)
-            text = bytes([int(piece[3:5], 16)]) if processor.is_byte(i) else piece.replace("▁", " ").encode()
-            scores[text] = max(scores.get(text, -math.inf), math.log((seen.get(i, 0) + 0.1) / total))
-    return scores
+            text = bytes([int(piece[3:5], 16)]) if processor.is_byte(i) else piece.replace("\u2581", " ").encode()
+            share = 1e-6 if processor.is_byte(i) else 1 / (10 - processor.get_score(i))
+            shares[text] = max(shares.get(text, 0), share)
+    shares_of = np.array(list(shares.values()))
+    return list(shares), np.log(shares_of / shares_of.sum())
+
+
+def _train(counts: DataFrame, model: bytes, classes: int, rounds: int) -> Lattice:
+    """Fit the strings' probabilities per class to the distinct training words.
+
+    A word counts once in each class that has it: the lattice matters for new words, which are
+    like rare ones.  Each round replaces the probabilities by the expected shares.
+    """
+    pieces, scores = _vocabulary(model)
+    lattice = Lattice(pieces, np.repeat(scores[:, None], classes, axis=1))
+    fields = [f"n_{i}" for i in range(classes)]
+    for _ in range(rounds):
+        def expect(batches, lattice=lattice):
+            total = np.zeros((len(pieces), classes))
+            for batch in batches:
+                words = [b" " + w for w in batch.column(0).to_pylist()]
+                weights = np.stack([c.to_numpy() > 0 for c in batch.columns[1:]], axis=1)
+                for at in _batches(words):
+                    total += lattice.expected([words[i] for i in at], weights[at])
+            used = np.flatnonzero(total.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T)], ["piece", *fields])
+
+        found = counts.where("n > 0").select("word", *fields).mapInArrow(
+            expect, ", ".join(["piece bigint", *(f"{f} double" for f in fields)]))
+        seen = np.full((len(pieces), classes), 0.001)
+        for piece, *own in found.groupBy("piece").agg(*(F.sum(f) for f in fields)).collect():  # a row per string
+            seen[piece] += own
+        seen += 0.01 * seen.sum(axis=1, keepdims=True) / classes  # a little of the other classes
+        lattice = Lattice(pieces, np.log(seen / seen.sum(axis=0)))
+    return lattice
 
 
 def _count_words(docs: DataFrame, languages: list[str]) -> DataFrame:
@@ -117,7 +168,7 @@ def _count_words(docs: DataFrame, languages: list[str]) -> DataFrame:
         *(of(F.col("place") == i).alias(f"n_{i}") for i in range(len(languages) + 1)))
 
 
-def _score_words(counts: DataFrame, sums: dict, scores: dict[bytes, float], classes: int) -> DataFrame:
+def _score_words(counts: DataFrame, sums: dict, lattice: Lattice, classes: int) -> DataFrame:
     """Per word ``values``: log10 probability in each language, the smoothed share, and known or not."""
     sizes = [max(1, sums[f"n_{i}"]) for i in range(classes)]
     # The share of words met once is that of words still to be met, which only the lattice covers.
@@ -125,13 +176,15 @@ def _score_words(counts: DataFrame, sums: dict, scores: dict[bytes, float], clas
     smoothed = sums["n"] + 0.1 * (sums["types"] + 1)
 
     def score(batches):
-        lattice = Lattice(scores)
         for batch in batches:
-            spelled = np.exp([lattice.score(b" " + word) for word in batch.column(0).to_pylist()])
+            words = [b" " + word for word in batch.column(0).to_pylist()]
+            spelled = np.zeros((len(words), classes))
+            for at in _batches(words):
+                spelled[at] = np.exp(lattice.score([words[i] for i in at]))
             n = batch.column(1).to_numpy()
             own = [batch.column(3 + i).to_numpy() / sizes[i] for i in range(classes)]
             columns = [np.log10(np.maximum(
-                1e-300, (1 - spell) * (OWN * o + (1 - OWN) * n / max(1, sums["n"])) + spell * spelled)) for o in own]
+                1e-300, (1 - spell) * (OWN * o + (1 - OWN) * n / max(1, sums["n"])) + spell * s)) for o, s in zip(own, spelled.T)]
             values = np.stack([*columns, np.log10((n + 0.1) / smoothed), n > 0], axis=1)
             flat = pa.ListArray.from_arrays(pa.array(np.arange(0, values.size + 1, classes + 2), pa.int32()), pa.array(values.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), flat], ["word", "total", "values"])
@@ -153,12 +206,13 @@ def _frequent(scored: DataFrame, limit: int) -> tuple[dict[bytes, int], np.ndarr
 
 
 def score_documents(docs: DataFrame, model_path: str, held_out: Column, languages: int = 8,
-                    frequent: int = 300_000) -> DataFrame:
+                    rounds: int = 3, frequent: int = 300_000) -> DataFrame:
     """Log10 probabilities of every row's whole text, learned from the rows not ``held_out``.
 
     Tokens are words between white space, A-Z in lower case, and one end per text.  Returns
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens met in training), ``train_tokens``,
-    ``base_score`` (of the tokens' smoothed shares) and ``score`` (of the lattice model).  The
+    ``base_score`` (of the tokens' smoothed shares) and ``score`` (of the lattice model).
+    ``rounds`` times the vocabulary's probabilities are fitted to the training words.  The
     ``languages`` most frequent values of ``lang`` have distributions of their own, other
     training rows share one.  A null or empty text is its end alone; a null ``held_out`` counts as
     false; repeated rows are learned from and scored each.
@@ -181,7 +235,7 @@ def score_documents(docs: DataFrame, model_path: str, held_out: Column, language
     ends = counts.where(F.col("word") == F.lit(END)).first()
     weights = np.array([ends[f"n_{i}"] if ends else 0 for i in range(classes)]) + 1e-9
     weights = np.log10(weights / weights.sum())
-    scored = cut_lineage(_score_words(counts, sums, _piece_scores(counts, model), classes))
+    scored = cut_lineage(_score_words(counts, sums, _train(counts, model, classes, rounds), classes))
     known, values = _frequent(scored, frequent) if ends else ({}, np.zeros((0, classes + 2)))
     shared = docs.sparkSession.sparkContext.broadcast((known, values))
 
