@@ -138,7 +138,7 @@ def _train(counts: DataFrame, model: bytes, classes: int, rounds: int) -> Lattic
     return lattice
 
 
-def _count_words(docs: DataFrame, languages: list[str]) -> DataFrame:
+def _count_words(docs: DataFrame, languages: list[str], classes: int) -> DataFrame:
     """``word``, its count ``n`` in training texts, ``total`` in all, and ``n_<i>`` per language."""
     place = {language: i for i, language in enumerate(languages)}
 
@@ -165,7 +165,7 @@ def _count_words(docs: DataFrame, languages: list[str]) -> DataFrame:
     of = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
     return counted.groupBy("word").agg(
         of(F.col("place") >= 0).alias("n"), F.sum("n").alias("total"),
-        *(of(F.col("place") == i).alias(f"n_{i}") for i in range(len(languages) + 1)))
+        *(of(F.col("place") == i).alias(f"n_{i}") for i in range(classes)))
 
 
 def _score_words(counts: DataFrame, sums: dict, lattice: Lattice, classes: int) -> DataFrame:
@@ -223,10 +223,10 @@ def score_documents(docs: DataFrame, model_path: str, held_out: Column, language
     docs = docs.select("doc_id", "text", "lang", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     with open(model_path, "rb") as file:
         model = file.read()
-    shares = docs.where("not held_out").groupBy("lang").count().where("lang is not null").orderBy(F.desc("count"), "lang").limit(languages)
-    names = [row.lang for row in shares.collect()]
-    classes = len(names) + 1
-    counts = cut_lineage(_count_words(docs, names))
+    labels = docs.where("not held_out").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages + 1).collect()
+    names = [row.lang for row in labels if row.lang is not None][:languages]
+    classes = max(1, len(names) + (len(labels) > len(names)))  # one for all other rows, if there are any
+    counts = cut_lineage(_count_words(docs, names, classes))
     sums = counts.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("types"),
                       F.count_if(F.col("n") == 1).alias("once"),
                       *(F.sum(f"n_{i}").alias(f"n_{i}") for i in range(classes))).first().asDict()
