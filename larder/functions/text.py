@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from larder.functions import temporal
 
+# The instants a timestamp can hold, years 1 to 9999, in milliseconds since the epoch.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def username(first: Column, last: Column) -> Column:
     """Lower-case ``first.last``; Unicode lower-casing, nothing trimmed.
@@ -46,7 +49,7 @@ def money(amount: Column, places: int = 2, precision: int = 10) -> Column:
     decimal 2.675, not its binary neighbour.  NaN, infinities and values that
     do not fit ``decimal(precision, places)`` give null.
     """
-    as_dec = amount.try_cast("decimal(38,8)")
+    as_dec = amount.try_cast("decimal(38,18)")
     return F.bround(as_dec, places).try_cast(f"decimal({precision},{places})")
 
 
@@ -54,16 +57,19 @@ def plain_number_text(x: Column) -> Column:
     """A double as the shortest decimal that reads back to it, with no exponent
     and at least one digit after the point (67000.0, -1.53, 0.0001)."""
     java = x.cast("string")
-    dec = java.try_cast("decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(dec, "0+$", "")
-    plain = F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped)
-    return F.when(java.contains("E"), F.coalesce(plain, java)).otherwise(java)
+    sign = F.when(java.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(java, "E.*|[-.]", ""), "(?<=.)0+$", "")
+    exponent = F.regexp_extract(java, "E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
+    large = F.concat(F.substring(padded, F.lit(1), exponent + 1), F.lit("."), F.substring(padded, exponent + 2, F.length(padded)))
+    return F.when(exponent.isNull(), java).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))
 
 
 def json_object_text(body: Column) -> Column:
-    """True when the text looks like one complete JSON object."""
-    t = F.trim(body)
-    return t.startswith("{") & t.endswith("}")
+    """True when the text is one complete JSON object, white space around it aside."""
+    objects = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, string>>")
+    return F.coalesce((F.size(objects) == 1) & objects[0].isNotNull(), F.lit(False)) & strip_ws(body).startswith("{")
 
 
 def extended_json_instant(text: Column) -> Column:
@@ -77,6 +83,7 @@ def extended_json_instant(text: Column) -> Column:
     iso = F.when(iso_ok, F.regexp_replace(date, "Z$", "").try_cast("timestamp_ntz"))
     long_text = F.get_json_object(date, "$['$numberLong']")
     ms = F.when(long_text.rlike(r"^-?[0-9]{1,18}$"), long_text.cast("bigint"))
+    ms = F.when(ms.between(FIRST_MILLIS, LAST_MILLIS), ms)
     return F.coalesce(temporal.truncate_millis(iso), temporal.from_epoch_millis(ms))
 
 

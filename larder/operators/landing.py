@@ -62,6 +62,19 @@ def is_object_text(record: Column) -> Column:
     return F.coalesce(text.json_object_text(record) & parsed.isNotNull(), F.lit(False))
 
 
+def _text_holds_other(record: Column, ddl: str) -> Column:
+    """True when a text field holds a number, boolean, list or object, which the reader
+    would take as text."""
+    # NaN tokens are numbers here but no JSON, so they are put aside before parsing.
+    value = F.try_parse_json(F.regexp_replace(record, r":\s*(NaN|[+-]?Infinity)\s*(?=[,}])", ": 0"))
+    texts = [f for f in _fields(ddl) if f" {f} string," in f" {ddl.replace(chr(10), ' ')},"]
+    kinds = [F.schema_of_variant(F.try_variant_get(value, f"$.{f}", "variant")) for f in texts]
+    found = F.lit(False)
+    for kind in kinds:
+        found |= F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False))
+    return found
+
+
 def parse_lines(lines: DataFrame, system: str, entity: str) -> DataFrame:
     """Parse one entity's lines (one row per distinct file_name, line_no) and
     classify each as loaded or rejected (``reason`` null when loaded)."""
@@ -72,7 +85,7 @@ def parse_lines(lines: DataFrame, system: str, entity: str) -> DataFrame:
     sel = sel.distinct()
     parsed = F.from_json(F.col("record"), ddl + ", _corrupt_record string", JSON_OPTIONS)
     reason = (F.when(~is_object_text(F.col("record")), F.lit("malformed"))
-               .when(F.col("_j._corrupt_record").isNotNull(), F.lit("type")))
+               .when(F.col("_j._corrupt_record").isNotNull() | _text_holds_other(F.col("record"), ddl), F.lit("type")))
     return sel.select("file_name", "line_no", "system", "entity", "record",
                       parsed.alias("_j")).withColumn("reason", reason)
 
@@ -85,7 +98,7 @@ def _typed(parsed: DataFrame, system: str, entity: str) -> DataFrame:
         if f == "last_access_time":
             c = temporal.from_epoch_millis(c)
         elif f == "min_order":
-            c = F.round(c.try_cast("decimal(38,8)"), 2).try_cast("decimal(10,2)")
+            c = F.round(c.try_cast("decimal(38,18)"), 2).try_cast("decimal(10,2)")
         cols.append(c.alias(f))
     return parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", *cols)
 
@@ -102,7 +115,7 @@ def line_reason(record: Column, system: Column, entity: Column) -> Column:
     for (s, e), ddl in ENTITY_SCHEMAS.items():
         corrupt = F.from_json(record, ddl + ", _corrupt_record string", JSON_OPTIONS)["_corrupt_record"]
         this = (F.when(~is_object_text(record), F.lit("malformed"))
-                 .when(corrupt.isNotNull(), F.lit("type")))
+                 .when(corrupt.isNotNull() | _text_holds_other(record, ddl), F.lit("type")))
         cond = (system == s) & (entity == e)
         reason = F.when(cond, this) if reason is None else reason.when(cond, this)
     return reason

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import temporal
 from larder.operators.rows import first_per_key_agg, keep_first
+from larder.session import cut_lineage
 
 ORDER_COLUMNS = ["order_id", "user_id", "restaurant_cnpj", "menu_id", "driver_license_number",
                  "order_date", "total_amount", "payment_id", "dt_current_timestamp"]
@@ -60,7 +61,8 @@ def enrich(orders: DataFrame, restaurants: DataFrame, drivers: DataFrame, users:
     """Each deduplicated order with its restaurant, driver, customer and payment.
 
     Left joins on exact text; one parent row per value (the first loaded), so
-    no order is lost or repeated.
+    no order is lost or repeated.  The parents are materialised first: Spark splits
+    a restaurant with very many orders only where both sides come from a shuffle.
     """
     o = order_dedup(orders)
     r = first_restaurants(restaurants).select(
@@ -70,6 +72,7 @@ def enrich(orders: DataFrame, restaurants: DataFrame, drivers: DataFrame, users:
     u = first_users(users).select(F.col("cpf").alias("user_id"), F.col("uuid").alias("customer_uuid"))
     p = first_payments(payments).select(
         F.col("uuid").alias("payment_id"), "payment_method", F.col("status").alias("payment_status"))
+    r, d, u, p = map(cut_lineage, (r, d, u, p))
     joined = (o.join(r, "restaurant_cnpj", "left")
                .join(d, "driver_license_number", "left")
                .join(u, "user_id", "left")
@@ -84,8 +87,9 @@ def orphan_keys(orders: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     ``parents`` maps each reference column to a one-column frame of parent
     values.  The deduplicated orders are computed once and unpivoted into
     (order_id, key_column, key_value) rows; the parents are unioned into one
-    set of (key_column, key_value); a single anti-join finds the orphans.
-    Values compare as text, exactly.
+    set of (key_column, key_value); a single join finds the orphans.  It is a left
+    join on the materialised set, which Spark can split at a value with very many
+    orders, and not an anti-join, which it can't.  Values compare as text, exactly.
     """
     refs = list(parents)
     o = order_dedup(orders)
@@ -98,8 +102,9 @@ def orphan_keys(orders: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
         v = parent.select(F.lit(ref).alias("key_column"),
                           F.col(parent.columns[0]).cast("string").alias("key_value"))
         values = v if values is None else values.unionByName(v)
-    values = values.filter(F.col("key_value").isNotNull()).distinct()
-    return keys.join(values, ["key_column", "key_value"], "left_anti").select("order_id", "key_column", "key_value")
+    values = cut_lineage(values.filter(F.col("key_value").isNotNull()).distinct().withColumn("known", F.lit(True)))
+    found = keys.join(values, ["key_column", "key_value"], "left").filter(F.col("known").isNull())
+    return found.select("order_id", "key_column", "key_value")
 
 
 def restaurant_daily(orders: DataFrame) -> DataFrame:

@@ -51,7 +51,11 @@ def asset_quote(body: Column, asset: Column) -> Column:
     JSON number (quoted text, true, null), reads as null; a NaN token reads NaN.
     """
     raw = F.try_element_at(F.from_json(body, "map<string, string>"), asset)
-    return F.from_json(raw, QUOTE_SCHEMA)
+    quote = F.from_json(raw, QUOTE_SCHEMA)
+    # The parser takes "NaN" and "Infinity" in quotes for numbers too, so quotes are looked for in the body.
+    quoted = lambda name: F.concat(F.lit('"\\Q'), asset, F.lit(f'\\E"\\s*:\\s*\\{{[^{{}}]*"{name}"\\s*:\\s*"'))
+    number = lambda name: F.when(~F.regexp_like(body, quoted(name)), quote[name]).alias(name)
+    return F.struct(number("usd"), number("usd_24h_change"))
 
 
 def price_usd(body: Column, asset: Column, status: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import calendar
 import logging
+import zlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -193,6 +194,11 @@ def _enrich(df: DataFrame, seed: int, tag: str, columns: tuple[str, ...], as_of:
     return df
 
 
+def _run_seed(seed: int, run_time: datetime) -> int:
+    """A seed of one run: other runs draw other rows, the same run repeats exactly."""
+    return zlib.crc32(f"{seed} {run_time.isoformat()}".encode())
+
+
 def build_landing_zone_run(spark: SparkSession, root: str, prefix: str | None = None, n: int | None = None,
                            seed: int = DEFAULT_SEED, run_time: datetime | None = None) -> DataFrame:
     """Generate one run of the eleven linked landing datasets and write each as
@@ -207,6 +213,7 @@ def build_landing_zone_run(spark: SparkSession, root: str, prefix: str | None =
     n = 10000 if n is None else n
     run_time = run_time or datetime.now()
     run_id = run_time.strftime("%Y_%m_%d_%H_%M_%S")
+    seed = _run_seed(seed, run_time)
     present = (read_table(spark, root, "landing_records")
                .filter(F.element_at(F.split("file_name", "/"), -1).startswith(run_id)).limit(1).count())
     if present:
@@ -264,6 +271,7 @@ def seed_documents_run(spark: SparkSession, root: str, target: str | None = None
     documents appended by this run, users and payments, with their collection.
     """
     run_time = run_time or datetime.now()
+    seed = _run_seed(seed, run_time)
     if n is None:
         n = _count(spark, root, "user_docs")
     target = (target or job_dir(spark, "documents")).rstrip("/")

@@ -27,7 +27,6 @@ from larder.tables import FOOD_ORDERS, MENU_ITEMS, read_table, table_path
 log = logging.getLogger(__name__)
 
 WAREHOUSE_DB = "datalake"
-MAX_PRUNED_DAYS = 5000
 
 # Warehouse projections: the columns each table keeps, in order.
 def driver_projection() -> list[str | Column]:
@@ -187,13 +186,10 @@ def merge_orders(spark: SparkSession, batch: DataFrame, lake_table: str) -> int:
     if exists:
         present = spark.read.schema(FOOD_ORDERS + ", order_day date").parquet(lake_table) \
             .select("order_day", "order_id")
-        # The batch's order days are a short list (one row per day, bounded by
-        # the calendar, not the data); filtering on them prunes the lake to the
-        # partitions the batch can collide with.
-        days = [r.d for r in batch.select(F.to_date("order_date").alias("d")).distinct()
-                .limit(MAX_PRUNED_DAYS + 1).collect()]
-        if len(days) <= MAX_PRUNED_DAYS:
-            present = present.filter(F.col("order_day").isin(days))
+        # Only the partitions between the batch's first and last order day are read.
+        day = F.to_date("order_date")
+        span = batch.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+        present = present.filter(F.col("order_day").between(span.first, span.last))
         first = first.join(present, ["order_day", "order_id"], "left_anti")
     # Range-partitioned on (order_day, order_id): each task writes a few
     # contiguous days, and a large day is split across tasks.

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
+
 from pyspark.sql import DataFrame
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    if p.startswith("file:"):
-        p = p[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-    return p
+def _norm(path: str) -> tuple[str, str]:
+    """The store of a path, empty where it names none or the local disk, and its plain folder."""
+    scheme, host, folder = re.fullmatch(r"(?:([A-Za-z][\w+.-]+):(?://([^/]*))?)?(.*)", path, re.DOTALL).groups()
+    store = "" if scheme in (None, "file") else f"{scheme}://{host or ''}"
+    return store, "/" + posixpath.abspath(folder).strip("/")
 
 
 def refuse_overlap(source: str, destination: str) -> None:
@@ -20,8 +21,10 @@ def refuse_overlap(source: str, destination: str) -> None:
     Overwriting a Parquet folder while it is being read fails mid-way and
     destroys the data, so the check runs before any write starts.
     """
-    s, d = _norm(source), _norm(destination)
-    if s == d or d.startswith(s + "/") or s.startswith(d + "/"):
+    (store, s), (other, d) = _norm(source), _norm(destination)
+    # A path without a store may be in any, so only two named and different ones are apart.
+    apart = store and other and store != other
+    if not apart and ((s + "/").startswith(d.rstrip("/") + "/") or (d + "/").startswith(s.rstrip("/") + "/")):
         raise ValueError(f"destination {destination!r} overlaps source {source!r}")
 
 
