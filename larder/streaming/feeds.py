@@ -9,11 +9,12 @@ progress in a checkpoint folder and writes with exactly-once effect:
   ``batch=<id>`` folder of an append-only log, replacing that folder on a
   replay, so a stop and restart neither loses nor doubles rows.  Readers
   resolve the log into the current table (first landing per order, latest
-  status per order, distinct orders per hour).
+  status per order, distinct orders per hour, delivery time per order).
 
-Cross-batch duplicates are removed with bounded state: a watermark on the
-landing or event time lets Spark drop the de-duplication state of keys that
-can no longer repeat.
+No job uses a watermark, so nothing is ever too late and one event with a wrong
+future time harms no other.  Copies are recognised in the log itself: it is
+partitioned by the day of the event, and a micro-batch is compared only with
+the days it touches.
 """
 
 from __future__ import annotations
@@ -23,12 +24,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions import temporal
 from larder.operators import landing as landing_ops
 from larder.operators import orders as order_ops
 from larder.operators import status as st
-from larder.tables import FOOD_ORDERS, LANDING_RECORDS, ORDER_STATUS, USER_DOCS
+from larder.operators.rows import first_per_key_agg, keep_first
+from larder.tables import FOOD_ORDERS, LANDING_RECORDS, ORDER_STATUS, USER_DOCS, columns_of
 
 LOG_PARTITION = "batch"
+LOG_DAY = "log_day"
 
 
 def _source(spark: SparkSession, source: str, schema: str, files_per_trigger: int | None) -> DataFrame:
@@ -45,21 +49,37 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def _log_writer(log_path: str, fn: Callable[[DataFrame, int], DataFrame | None], reuse: bool = False):
-    """A foreachBatch function writing ``fn``'s result for each micro-batch into
-    ``<log>/batch=<id>``, replacing that folder if the batch is replayed.
-    With ``reuse`` the micro-batch is cached while ``fn`` reads it more than once."""
+def _log_new(stream: DataFrame, log_path: str, schema: str, keys: list[str], day: str, checkpoint: str,
+             available_now: bool, prepare: Callable[[DataFrame], DataFrame], landed: str | None = None):
+    """Log the rows of each micro-batch that no earlier micro-batch has logged.
+
+    ``prepare`` leaves one row per ``keys``.  A row is known when an earlier batch holds its
+    keys on the same day of the column ``day``, landed no later if ``landed`` names a time.  Only
+    the days between the first and last of the micro-batch are read.  Earlier batches never
+    change, so a replayed batch writes the same rows again, in the same folder.
+    """
+    match = keys + ([landed] if landed else [])
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        if reuse:
-            batch = batch.persist()
+        rows = prepare(batch).withColumn(LOG_DAY, F.to_date(day)).persist()
         try:
-            out = fn(batch, batch_id)
-            if out is not None:
-                out.write.mode("overwrite").parquet(f"{log_path}/{LOG_PARTITION}={batch_id}")
+            span = rows.agg(F.min(LOG_DAY).alias("first"), F.max(LOG_DAY).alias("last")).first()
+            known = logged_between(batch.sparkSession, log_path, schema, span.first, span.last) \
+                .where(F.col(LOG_PARTITION) < batch_id).select(LOG_DAY, *match)
+            same = [rows[c] == known[c] for c in [LOG_DAY, *keys]]
+            if landed:
+                same.append(known[landed] <= rows[landed])
+            (rows.join(known, same, "left_anti").hint("rebalance", F.col(LOG_DAY))
+             .write.mode("overwrite").partitionBy(LOG_DAY).parquet(f"{log_path}/{LOG_PARTITION}={batch_id}"))
         finally:
-            if reuse:
-                batch.unpersist()
-    return write
+            rows.unpersist()
+
+    return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+
+
+def logged_between(spark: SparkSession, log_path: str, schema: str, first, last) -> DataFrame:
+    """The rows of a log whose event day lies between two days; other days' files stay unread."""
+    return _read_log(spark, log_path, f"{schema}, {LOG_DAY} date").where(F.col(LOG_DAY).between(first, last))
 
 
 def _read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
@@ -89,113 +109,81 @@ def read_documents(spark: SparkSession, target: str) -> DataFrame:
 
 # Order feed: first landing per order -------------------------------------------
 
-ORDER_LOG_SCHEMA = FOOD_ORDERS
-
-
 def order_feed_dedup(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                     files_per_trigger: int | None = None, available_now: bool = True,
-                     redelivery_hours: int = 25):
-    """Emit each order once, at its first landing, despite later redeliveries.
-
-    Within a micro-batch the earliest copy per order is kept.  Across batches
-    the batch is anti-joined with the orders already logged by other batches
-    (so a replay sees the same state) that landed at most ``redelivery_hours``
-    before the batch's first landing: a redelivery cannot be older, and the
-    time filter is pushed to the log's Parquet statistics, so the work per
-    batch does not grow with the length of the feed.
-    """
-    def step(batch: DataFrame, batch_id: int) -> DataFrame:
-        first = order_ops.order_dedup(batch)
-        start = batch.agg(F.min("dt_current_timestamp")).first()[0]
-        if start is None:
-            return first
-        horizon = F.timestamp_add("HOUR", F.lit(-redelivery_hours),
-                                  F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
-        seen = (_read_log(spark, log_path, ORDER_LOG_SCHEMA)
-                .filter((F.col(LOG_PARTITION) != batch_id) & (F.col("dt_current_timestamp") >= horizon))
-                .select("order_id"))
-        return first.join(seen, "order_id", "left_anti")
-
+                     files_per_trigger: int | None = None, available_now: bool = True):
+    """Log each order once, at its first landing, however late a redelivery comes."""
     stream = _source(spark, source, FOOD_ORDERS, files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(_log_writer(log_path, step, reuse=True))
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return _log_new(stream, log_path, FOOD_ORDERS, ["order_id"], "order_date", checkpoint, available_now,
+                    order_ops.order_dedup, landed="dt_current_timestamp")
 
 
 def read_first_orders(spark: SparkSession, log_path: str) -> DataFrame:
     """The sink as a table: one row per order, its first landing."""
-    return order_ops.order_dedup(_read_log(spark, log_path, ORDER_LOG_SCHEMA).drop(LOG_PARTITION))
+    return order_ops.order_dedup(_read_log(spark, log_path, FOOD_ORDERS))
 
 
 # Status feed: current status per order -------------------------------------------
 
-STATUS_DIGEST = "order_id string, best bigint, events bigint"
+STATUS_EVENTS = "order_id string, status string, timestamp timestamp_ntz"
 
 
 def order_status_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                        late_hours: int = 49, files_per_trigger: int | None = None,
-                        available_now: bool = True):
-    """Keep each order's current status as the status feed arrives.
-
-    Status names are canonicalised and untimed events dropped as they
-    arrive.  Re-sent copies are removed with streaming de-duplication on
-    (order, status, event time), its state bounded by a watermark on the event
-    time that still admits events landing ``late_hours`` late.  Each
-    micro-batch then logs one digest row per order it touched (latest packed
-    event and event count); the target merges the digests.
+                        files_per_trigger: int | None = None, available_now: bool = True):
+    """Log each event of the status feed once, so that every order's current status can be read.
+
+    Status names are canonicalised; events without a time or a known status are dropped.
     """
+    def events(batch: DataFrame) -> DataFrame:
+        return st.clean(batch).select("order_id", "status", "timestamp")
+
     stream = _source(spark, source, ORDER_STATUS, files_per_trigger)
-    events = (stream.select("order_id", st.canonical_status(F.col("status")).alias("status"), "timestamp")
-              .filter(F.col("status").isNotNull() & F.col("timestamp").isNotNull())
-              .withColumn("_event_time", F.col("timestamp").cast("timestamp"))
-              .withWatermark("_event_time", f"{late_hours} hours")
-              .dropDuplicatesWithinWatermark(["order_id", "status", "timestamp"])
-              .drop("_event_time"))
-    writer = (events.writeStream.foreachBatch(_log_writer(log_path, lambda b, _: st.status_digest(b)))
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return _log_new(stream, log_path, STATUS_EVENTS, ["order_id", "status", "timestamp"], "timestamp",
+                    checkpoint, available_now, events)
 
 
 def read_current_status(spark: SparkSession, log_path: str) -> DataFrame:
-    """The target: current status per order, merged from the per-batch digests."""
-    return st.resolve_digests(_read_log(spark, log_path, STATUS_DIGEST).drop(LOG_PARTITION))
+    """The target: current status per order over all events so far."""
+    return st.current_status(_read_log(spark, log_path, STATUS_EVENTS).drop(LOG_PARTITION))
+
+
+# Orders followed to the door ------------------------------------------------------
+
+def read_deliveries(spark: SparkSession, order_log: str, status_log: str) -> DataFrame:
+    """Delivery time of each order, from the logs that the order and the status stream keep.
+
+    The first landing of an order meets its earliest Delivered event, whichever came first.
+    ``minutes`` is the time since the order was placed.  Orders without such an event, and
+    events of unknown orders, give no row.
+    """
+    delivered = (_read_log(spark, status_log, STATUS_EVENTS).where(F.col("status") == "Delivered")
+                 .groupBy("order_id").agg(F.min("timestamp").alias("delivered_at")))
+    return (read_first_orders(spark, order_log).join(delivered, "order_id")
+            .select("order_id", "restaurant_cnpj", "driver_license_number", "order_date", "delivered_at",
+                    temporal.minutes_between(F.col("order_date"), F.col("delivered_at")).alias("minutes")))
 
 
 # Hourly distinct orders ---------------------------------------------------------
 
-HOURLY_LOG_SCHEMA = "window_start timestamp_ntz, orders bigint"
+ORDER_TIMES = "order_id string, order_date timestamp_ntz, dt_current_timestamp timestamp_ntz"
 
 
 def hourly_orders_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                         late_hours: int = 75, files_per_trigger: int | None = None,
-                         available_now: bool = True):
-    """Count each order once in the hour window of its order time.
-
-    De-duplication state per order is bounded by a watermark on the order
-    time that admits rows landing ``late_hours`` after it; a copy arriving
-    later than that is late and dropped, so it can never count twice.  Each
-    micro-batch logs its new orders per window; the target sums the logs.
-    """
-    stream = _source(spark, source, FOOD_ORDERS, files_per_trigger)
-    orders = (stream.select("order_id", "order_date")
-              .withColumn("_event_time", F.col("order_date").cast("timestamp"))
-              .withWatermark("_event_time", f"{late_hours} hours")
-              .dropDuplicatesWithinWatermark(["order_id"])
-              .select("order_id", F.timestamp_add("HOUR", F.hour("order_date"),
-                                                  F.to_date("order_date").cast("timestamp_ntz"))
-                      .alias("window_start")))
-
-    def per_window(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return batch.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))
-
-    writer = (orders.writeStream.foreachBatch(_log_writer(log_path, per_window))
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+                         files_per_trigger: int | None = None, available_now: bool = True):
+    """Log the order time of each order once, to count orders per hour."""
+    def first(batch: DataFrame) -> DataFrame:
+        return keep_first(batch, ["order_id"], ["dt_current_timestamp"])
+
+    stream = _source(spark, source, FOOD_ORDERS, files_per_trigger).select(*columns_of(ORDER_TIMES))
+    return _log_new(stream, log_path, ORDER_TIMES, ["order_id"], "order_date", checkpoint, available_now,
+                    first, landed="dt_current_timestamp")
 
 
 def read_hourly_orders(spark: SparkSession, log_path: str) -> DataFrame:
-    log = _read_log(spark, log_path, HOURLY_LOG_SCHEMA)
-    return (log.groupBy("window_start").agg(F.sum("orders").cast("bigint").alias("orders"))
+    """Orders per hour window of their order time; an order counts once, as it first landed."""
+    hour = F.timestamp_add("HOUR", F.hour("order_date"), F.to_date("order_date").cast("timestamp_ntz"))
+    first = first_per_key_agg(_read_log(spark, log_path, ORDER_TIMES), "order_id",
+                              ["dt_current_timestamp"], ["order_date"])
+    return (first.groupBy(hour.alias("window_start")).agg(F.count(F.lit(1)).alias("orders"))
             .select("window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
                     "orders"))
 

@@ -3,6 +3,7 @@ restarted, and must end equal to the batch jobs over the same rows."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from larder.operators import documents, orders, status
 from larder.operators import landing as landing_ops
 from larder.streaming import feeds
-from larder.tables import read_table
+from larder.tables import FOOD_ORDERS, ORDER_STATUS, read_table
 from tests.conftest import data_dir, rows_of
 
 
@@ -94,6 +95,50 @@ def test_hourly_orders_stream(spark):
     same(feeds.read_hourly_orders(spark, f"{base}/log"), expected)
 
 
+def _order(order_id, placed, landed):
+    return (order_id, "u", "r", 1, "d", placed, 1.0, "p", landed)
+
+
+def test_late_and_future_rows_lose_nothing(spark):
+    """One order dated years ahead, one landing weeks late and a copy a week after the first."""
+    at = datetime.datetime
+    batches = [[_order("a", at(2024, 5, 1, 9, 10), at(2024, 5, 1, 10)), _order("b", at(2030, 1, 1), at(2024, 5, 1, 10))],
+               [_order("c", at(2024, 5, 2), at(2024, 5, 2, 1)), _order("a", at(2024, 5, 1, 9, 10), at(2024, 5, 8))],
+               [_order("d", at(2024, 4, 1, 9, 59), at(2024, 5, 20)), _order("d", at(2024, 4, 1, 9, 59), at(2024, 5, 20))]]
+    base = tempfile.mkdtemp(prefix="stream-")
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, FOOD_ORDERS).coalesce(1).write.parquet(f"{base}/source/b{n}")
+        feeds.order_feed_dedup(spark, f"{base}/source/*", f"{base}/log", f"{base}/cp")
+        feeds.hourly_orders_stream(spark, f"{base}/source/*", f"{base}/hours", f"{base}/hours_cp")
+    log = spark.read.parquet(f"{base}/log")
+    assert sorted(r.order_id for r in log.collect()) == ["a", "b", "c", "d"]
+    assert {r.order_id: r.dt_current_timestamp for r in feeds.read_first_orders(spark, f"{base}/log").collect()} == {
+        "a": at(2024, 5, 1, 10), "b": at(2024, 5, 1, 10), "c": at(2024, 5, 2, 1), "d": at(2024, 5, 20)}
+    assert {r.window_start: r.orders for r in feeds.read_hourly_orders(spark, f"{base}/hours").collect()} == {
+        at(2024, 5, 1, 9): 1, at(2030, 1, 1): 1, at(2024, 5, 2): 1, at(2024, 4, 1, 9): 1}
+    # A micro-batch of early May reads neither April's files nor those of 2030.
+    few = feeds.logged_between(spark, f"{base}/log", FOOD_ORDERS, datetime.date(2024, 5, 1), datetime.date(2024, 5, 2))
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "log_day" in plan.split("PartitionFilters")[1].split("]")[0]
+    assert {r.order_id for r in few.collect()} == {"a", "c"}
+
+
+def test_deliveries(spark):
+    """Orders and events that meet in either order, a second delivery, an unknown order."""
+    at = datetime.datetime
+    base = tempfile.mkdtemp(prefix="stream-")
+    events = [[("a", "Delivered", at(2024, 5, 1, 11), at(2024, 5, 1, 12)), ("x", "Delivered", at(2024, 5, 1), at(2024, 5, 1))],
+              [("a", " delivered", at(2024, 5, 1, 10), at(2024, 5, 3)), ("b", "Accepted", at(2024, 5, 1), at(2024, 5, 3))]]
+    orders_in = [[_order("b", at(2024, 5, 1), at(2024, 5, 1))], [_order("a", at(2024, 5, 1, 9, 30), at(2024, 5, 4))]]
+    for n in range(2):
+        spark.createDataFrame(events[n], ORDER_STATUS).write.parquet(f"{base}/events/b{n}")
+        spark.createDataFrame(orders_in[n], FOOD_ORDERS).write.parquet(f"{base}/orders/b{n}")
+        feeds.order_status_stream(spark, f"{base}/events/*", f"{base}/event_log", f"{base}/event_cp")
+        feeds.order_feed_dedup(spark, f"{base}/orders/*", f"{base}/order_log", f"{base}/order_cp")
+    rows = feeds.read_deliveries(spark, f"{base}/order_log", f"{base}/event_log").collect()
+    assert [tuple(r) for r in rows] == [("a", "r", "d", at(2024, 5, 1, 9, 30), at(2024, 5, 1, 10), 30.0)]
+
+
 def test_landing_ingest(spark):
     root = data_dir("sf0.1")
     lines = read_table(spark, root, "landing_records").withColumn(
