@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from larder.plans import api, documents, generation, orders, relational, warehouse
+from larder.plans import api, documents, generation, insights, orders, relational, warehouse
 from tests.conftest import assert_matches_sql, data_dir
 
 CASES = [
@@ -57,6 +57,10 @@ CASES = [
     (generation.batch_audit, generation.BATCH_AUDIT_SQL),
     (generation.sql_over_frame, generation.SQL_OVER_FRAME_SQL),
     (generation.stamp_batch, generation.STAMP_BATCH_SQL),
+    (insights.customer_profiles, insights.CUSTOMER_PROFILES_SQL),
+    (insights.payment_exceptions, insights.PAYMENT_EXCEPTIONS_SQL),
+    (insights.kitchen_peak_load, insights.KITCHEN_PEAK_LOAD_SQL),
+    (insights.customer_retention, insights.CUSTOMER_RETENTION_SQL),
 ]
 
 
