@@ -63,25 +63,6 @@ def _unpack(best: Column) -> tuple[Column, Column]:
     return status, when
 
 
-def status_digest(events: DataFrame) -> DataFrame:
-    """Per order: the packed (time, step) of its latest event and its event count.
-
-    Digests of disjoint event sets merge by max and sum, so a stream can keep
-    one small row per order and batch instead of every event.
-    """
-    return (events.groupBy("order_id")
-            .agg(F.max(_packed(F.col("timestamp"), F.col("status"))).alias("best"),
-                 F.count(F.lit(1)).alias("events")))
-
-
-def resolve_digests(digests: DataFrame) -> DataFrame:
-    """Merge digests into the current status per order."""
-    merged = digests.groupBy("order_id").agg(F.max("best").alias("best"), F.sum("events").alias("events"))
-    status, when = _unpack(F.col("best"))
-    return merged.select("order_id", status.alias("status"), when.alias("status_time"),
-                         F.col("events").cast("bigint").alias("events"))
-
-
 def current_status(cleaned: DataFrame) -> DataFrame:
     """Latest status per order by event time; ties go to the later step.
 
@@ -89,7 +70,8 @@ def current_status(cleaned: DataFrame) -> DataFrame:
     per-order maximum is a fixed-width hash aggregate with partial
     aggregation; status and time are unpacked from it afterwards.
     """
-    best = status_digest(cleaned)
+    best = cleaned.groupBy("order_id").agg(F.max(_packed(F.col("timestamp"), F.col("status"))).alias("best"),
+                                           F.count(F.lit(1)).alias("events"))
     status, when = _unpack(F.col("best"))
     return best.select("order_id", status.alias("status"), when.alias("status_time"), "events")
 
