@@ -10,8 +10,8 @@ documents; a text's probability is the sum over them, weighted by their share of
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from larder.session import cut_lineage
 
 OWN = 0.9  # weight of a word's share in its language against its share in all training text
 END = b""  # the token that ends every text
+BLOCK = 10_000  # places of a word whose stretches are held at once
 
 
 class Lattice:
@@ -37,11 +38,14 @@ class Lattice:
         self._scores = scores
         self._numbers = {p[:n]: -1 for p in pieces for n in range(1, len(p))} | {p: i for i, p in enumerate(pieces)}
 
-    def _steps(self, words: list[bytes]) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
-        """(start, end, words, strings) for every stretch that vocabulary strings cover, in order."""
+    def _steps(self, words: list[bytes], first: int) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(start, end, words, strings) for the stretches that vocabulary strings cover, in order.
+
+        They start in the ``BLOCK`` places from ``first`` on.
+        """
         numbers, steps = self._numbers, defaultdict(lambda: ([], []))
         for i, word in enumerate(words):
-            for start in range(len(word)):
+            for start in range(first, min(first + BLOCK, len(word))):
                 for end in range(start + 1, len(word) + 1):
                     number = numbers.get(word[start:end])
                     if number is None:
@@ -52,31 +56,33 @@ class Lattice:
                         found.append(number)
         return [(*step, np.array(at), np.array(found)) for step, (at, found) in sorted(steps.items())]
 
-    def _forward(self, words: list[bytes], steps: list) -> np.ndarray:
+    def _forward(self, words: list[bytes], steps: Callable[[int], list]) -> np.ndarray:
         """Log probability of reaching each place of each word, summed over all spellings."""
         reached = np.full((len(words), max(map(len, words)) + 1, self._scores.shape[1]), -np.inf)
         reached[:, 0] = 0
-        for start, end, at, found in steps:
-            reached[at, end] = np.logaddexp(reached[at, end], reached[at, start] + self._scores[found])
+        for first in range(0, max(map(len, words)), BLOCK):
+            for start, end, at, found in steps(first):
+                reached[at, end] = np.logaddexp(reached[at, end], reached[at, start] + self._scores[found])
         return reached
 
     def score(self, words: list[bytes]) -> np.ndarray:
         """The log marginal probability of each word in each class."""
-        return self._forward(words, self._steps(words))[range(len(words)), [len(w) for w in words]]
+        return self._forward(words, partial(self._steps, words))[range(len(words)), [len(w) for w in words]]
 
     def expected(self, words: list[bytes], weights: np.ndarray) -> np.ndarray:
         """How often each string is expected in the spellings of these words, per class."""
-        steps = self._steps(words)
+        steps = lru_cache(1)(partial(self._steps, words))  # most words have one block, used both ways
         forward = self._forward(words, steps)
         sizes = [len(w) for w in words]
         total = forward[range(len(words)), sizes]
         backward = np.full(forward.shape, -np.inf)
         backward[range(len(words)), sizes] = 0
         counts = np.zeros(self._scores.shape)
-        for start, end, at, found in reversed(steps):
-            onward = self._scores[found] + backward[at, end]
-            backward[at, start] = np.logaddexp(backward[at, start], onward)
-            np.add.at(counts, found, weights[at] * np.exp(forward[at, start] + onward - total[at]))
+        for first in reversed(range(0, max(sizes), BLOCK)):
+            for start, end, at, found in reversed(steps(first)):
+                onward = self._scores[found] + backward[at, end]
+                backward[at, start] = np.logaddexp(backward[at, start], onward)
+                np.add.at(counts, found, weights[at] * np.exp(forward[at, start] + onward - total[at]))
         return counts
 
 
@@ -180,11 +186,12 @@ def _score_words(counts: DataFrame, sums: dict, lattice: Lattice, classes: int)
             words = [b" " + word for word in batch.column(0).to_pylist()]
             spelled = np.zeros((len(words), classes))
             for at in _batches(words):
-                spelled[at] = np.exp(lattice.score([words[i] for i in at]))
+                spelled[at] = lattice.score([words[i] for i in at])
             n = batch.column(1).to_numpy()
             own = [batch.column(3 + i).to_numpy() / sizes[i] for i in range(classes)]
-            columns = [np.log10(np.maximum(
-                1e-300, (1 - spell) * (OWN * o + (1 - OWN) * n / max(1, sums["n"])) + spell * s)) for o, s in zip(own, spelled.T)]
+            with np.errstate(divide="ignore"):  # a new word has no share of its own
+                shares = [np.log((1 - spell) * (OWN * o + (1 - OWN) * n / max(1, sums["n"]))) for o in own]
+            columns = [np.logaddexp(share, np.log(spell) + s) / np.log(10) for share, s in zip(shares, spelled.T)]
             values = np.stack([*columns, np.log10((n + 0.1) / smoothed), n > 0], axis=1)
             flat = pa.ListArray.from_arrays(pa.array(np.arange(0, values.size + 1, classes + 2), pa.int32()), pa.array(values.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), flat], ["word", "total", "values"])
