@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import exact, language, likelihood, packing, phrases, secret_scan, similar, token_counts, token_store
+from larder.llm import (exact, importance, language, likelihood, manifest, packing, phrases, secret_scan, similar,
+                        token_counts, token_store)
 from larder.session import fresh_dir
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -91,3 +92,22 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(F.filter("spans", lambda s: s.kind != "novel")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the word use of the benchmark, with every document's weight."""
+    target = spark.read.schema(BENCHMARK).parquet(f"{root}/benchmark.parquet")
+    return importance.resample(_documents(spark, root), target)
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof of being in the table, tried on a third of them with capitals put in lower case."""
+    digest = lambda text: manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    rows = _documents(spark, root).select(
+        "doc_id", "lang", digest(F.col("text")).alias("leaf"),
+        F.when(_remainder(3) == 0, digest(lowered)).alias("altered"))
+    proven = manifest.prove(rows, digest="leaf", group="lang", key="doc_id")
+    folded = manifest.fold(F.coalesce("altered", "leaf"), F.col("path"))
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
