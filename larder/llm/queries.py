@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import (exact, importance, language, likelihood, manifest, packing, phrases, secret_scan, similar,
-                        token_counts, token_store)
+from larder.llm import (exact, importance, language, likelihood, manifest, packing, passages, phrases, secret_scan,
+                        similar, token_counts, token_store)
 from larder.session import fresh_dir
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -111,3 +111,9 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
     folded = manifest.fold(F.coalesce("altered", "leaf"), F.col("path"))
     return proven.select("doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"),
                          folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that start earlier in the corpus."""
+    return passages.remove_repeats(_documents(spark, root)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
