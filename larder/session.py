@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "larder.work.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings every job relies on: a UTC session, adaptive execution with skew
 # handling, and ANSI SQL semantics (bad input raises unless a try_ form is used).
@@ -80,9 +81,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used before steps whose input must not be recomputed (non-deterministic
     ids, or a table that the next step overwrites).  The checkpoint is
-    reliable: a lost executor does not lose it.
+    reliable: a lost executor does not lose it.  The shuffle files that led to
+    it are released at once, so a long job holds one step's files at a time.
     """
     spark = df.sparkSession
     if checkpoint_dir(spark) is None:
         spark.sparkContext.setCheckpointDir(job_dir(spark, "checkpoints"))
-    return df.checkpoint(eager=True)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
