@@ -37,7 +37,7 @@ def path_digest(path: Column) -> Column:
 
 
 def _meet_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
-    """``nodes`` (tree, position, size, digest) with the joined digests of the siblings on either side."""
+    """``nodes`` (tree, position, size, digest and more) with the joined digests of the siblings on either side."""
     position = F.col("position")
     if fanout == 2:
         targets = F.array(position.bitwiseXOR(F.lit(1).cast("bigint")))
@@ -45,10 +45,10 @@ def _meet_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
         first = position - position % fanout
         targets = F.array_except(F.sequence(first, first + fanout - 1), F.array(position))
     shifted = nodes.select("tree", F.explode(targets).alias("position"), F.struct("position", "digest").alias("sibling"))
-    met = (nodes.join(shifted, ["tree", "position"], "left").groupBy("tree", "position", "size", "digest")
+    met = (nodes.join(shifted, ["tree", "position"], "left").groupBy(nodes.columns)
            .agg(F.array_sort(F.collect_list("sibling")).alias("siblings")))
     side = lambda test: F.array_join(F.transform(F.filter("siblings", test), lambda s: s.digest), "")
-    return met.select("tree", "position", "size", "digest", side(lambda s: s.position < position).alias("left"),
+    return met.select(*nodes.columns, side(lambda s: s.position < position).alias("left"),
                       side(lambda s: s.position > position).alias("right"))
 
 
@@ -69,16 +69,16 @@ def _climb(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], list[DataFr
     return levels, ends
 
 
-def _descend(levels: list[DataFrame], ends: list[DataFrame], given: list[str], fanout: int) -> DataFrame:
-    """The leaves with ``path`` and the ``given`` columns, which each tree's end node holds."""
-    columns = ["tree", "position", "path", *given]
-    above = ends[-1].select(columns)
+def _descend(levels: list[DataFrame], ends: list[DataFrame], crowns: DataFrame, fanout: int) -> DataFrame:
+    """The leaves' rows with ``path``, ``subroot`` and ``root``; ``crowns`` holds these for each tree's end."""
+    columns, above = ["tree", "position", "path", "subroot", "root"], ends[-1].join(crowns, "tree")
     for level, end in zip(reversed(levels), reversed(ends[:-1])):
-        up = above.select("tree", F.col("position").alias("parent"), F.col("path").alias("rest"), *given)
+        columns = [*columns[:5], *(c for c in level.columns if c == "row")]
+        up = above.select("tree", F.col("position").alias("parent"), F.col("path").alias("rest"), "subroot", "root")
         below = level.withColumn("parent", F.expr(f"position div {fanout}")).join(up, ["tree", "parent"])
-        own = F.array(F.struct("left", "right"))
-        above = below.withColumn("path", F.concat(own, "rest")).select(columns).unionByName(end.select(columns))
-    return above
+        path = F.concat(F.array(F.struct("left", "right")), "rest")
+        above = below.withColumn("path", path).select(columns).unionByName(end.join(crowns, "tree").select(columns))
+    return above.select("row", "path", "subroot", "root")
 
 
 def _plant(rows: DataFrame) -> DataFrame:
@@ -114,16 +114,13 @@ def prove(rows: DataFrame, digest: str, group: str, key: str, fanout: int = 8) -
     """
     leaves = cut_lineage(_plant(rows.select(F.col(group).alias("group"), F.col(key).alias("key"),
                                             F.col(digest).alias("digest"), F.struct(*rows.columns).alias("row"))))
-    levels, ends = _climb(leaves.drop("row"), fanout)
-    subroots = reduce(DataFrame.unionByName, (end.select("tree", "digest", F.lit(height).alias("height"))
-                                              for height, end in enumerate(ends)))
-    crowns = cut_lineage(_plant(subroots.select(F.lit(0).alias("group"), F.col("tree").alias("key"), "digest",
-                                                F.struct("tree", "height", "digest").alias("row"))))
-    top_levels, top_ends = _climb(crowns.drop("row"), fanout)
-    top_ends = [end.withColumn("path", F.array().cast(_PATH)).withColumn("root", F.col("digest")) for end in top_ends]
-    top = _descend(top_levels, top_ends, ["root"], fanout).drop("tree")
-    roots = cut_lineage(crowns.select("position", "row.*").join(top, "position").withColumn("position", F.lit(0).cast("bigint"))
-                        .withColumnRenamed("digest", "subroot"))
-    proofs = _descend(levels, [roots.where(F.col("height") == h) for h in range(len(ends))], ["subroot", "root"], fanout)
-    return leaves.select("tree", "position", "row").join(proofs, ["tree", "position"]).select(
-        "row.*", "subroot", "root", "path")
+    levels, ends = _climb(leaves, fanout)
+    subroots = reduce(DataFrame.unionByName, (end.select("tree", "digest") for end in ends))
+    top = _plant(subroots.select(F.lit(0).alias("group"), F.col("tree").alias("key"), "digest",
+                                 F.struct("tree", "digest").alias("row")))
+    top_levels, top_ends = _climb(cut_lineage(top), fanout)
+    summit = top_ends[-1].select("tree", F.array().cast(_PATH).alias("path"), F.lit(None).alias("subroot"),
+                                 F.col("digest").alias("root"))
+    crowns = cut_lineage(_descend(top_levels, top_ends, summit, fanout)
+                         .select("row.tree", "path", F.col("row.digest").alias("subroot"), "root"))
+    return _descend(levels, ends, crowns, fanout).select("row.*", "subroot", "root", "path")
