@@ -25,9 +25,9 @@ from larder.session import cut_lineage
 GRAM = 32
 _ODD = 0x9E3779B97F4A7C15
 _NO_ID = -2**63
-_STRETCHES = "row bigint, doc_id bigint, text binary, grams array<bigint>, starts binary"
-_UNITS = "gram bigint, doc_id bigint, row bigint, start bigint, text binary, repeated bigint"
-_SPANS = "row bigint, start bigint, end bigint"
+_ROWS = "row bigint, doc_id bigint, text binary, grams array<bigint>"
+# Without text the windows are known to repeat; where ``common`` the text's gram has many surroundings.
+_UNITS = "gram bigint, doc_id bigint, row bigint, start bigint, windows bigint, common bigint, text binary"
 
 
 def _gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -46,7 +46,7 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     Of equal grams in a window the first counts, so two windows of a stretch are never equal.
     """
     if len(text) < length:
-        return np.empty(0, np.int64), np.empty(0, np.uint32)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     least = _gram_hashes(np.frombuffer(text, np.uint8))
     place, width, size = np.arange(len(least), dtype=np.int32), length - GRAM + 1, 1
     while size < width:
@@ -56,7 +56,7 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
         place = np.where(later, place[step:], place[:-step])
         size += step
     starts = np.flatnonzero(np.diff(place, prepend=-1))
-    return least[starts].view(np.int64), starts.astype("<u4")
+    return least[starts].view(np.int64), starts
 
 
 def _batches(rows: Iterator[tuple], schema: str, limit: int = 5000) -> Iterator[pa.RecordBatch]:
@@ -80,91 +80,111 @@ def _cut(length: int):
             nonlocal row
             for batch in batches:
                 for doc_id, text in zip(batch.column(0).to_pylist(), byte_texts(batch.column(1))):
-                    grams, starts = stretches(text, length)
-                    yield row, doc_id, compress(text), grams, starts.tobytes()
+                    yield row, doc_id, compress(text), stretches(text, length)[0]
                     row += 1
-        return _batches(rows(), _STRETCHES, 500)
+        return _batches(rows(), _ROWS, 500)
     return cut
 
 
-def _settle(length: int, memory: int):
-    """Stretches with repeated grams; of equal ones in a task only the earliest travels on as text.
+def _own_gram(text: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
 
-    A common gram can have any number of surroundings, so its windows travel one by one, each
-    under its own hash.
-    """
+
+class _Earliest:
+    """Of equal texts that a task meets only the earliest goes on; the others' windows repeat."""
+
+    def __init__(self, memory: int):
+        self._texts, self._held, self._memory = {}, 0, memory
+
+    def add(self, text: bytes, gram: int, place: tuple, *more: int) -> Iterator[tuple]:
+        known = self._texts.get(text)
+        if known is None:
+            self._texts[text] = gram, place, *more
+            self._held += len(text) + 300
+            if self._held > self._memory:
+                yield from self.rest()
+        else:
+            if place < known[1]:
+                self._texts[text], place = (gram, place, *more), known[1]
+            yield place[1] ^ place[2], *place, *more, None
+
+    def rest(self) -> Iterator[tuple]:
+        yield from ((gram, *place, *more, text) for text, (gram, place, *more) in self._texts.items())
+        self._texts, self._held = {}, 0
+
+
+def _settle(length: int, memory: int):
+    """The stretches whose gram repeats.  Those of a common gram travel under a hash of their own."""
     def settle(batches):
         expand = zstandard.ZstdDecompressor().decompress
 
-        def pieces():
+        def rows():
+            earliest = _Earliest(memory)
             for batch in batches:
-                for row, doc_id, text, grams, starts, rare, common in zip(*(c.to_pylist() for c in batch.columns)):
+                for row, doc_id, text, rare, common in zip(*(c.to_pylist() for c in batch.columns)):
                     text, rare, common = expand(text), set(rare), set(common)
-                    starts = [*np.frombuffer(starts, "<u4").tolist(), len(text) - length + 1]
-                    place = _NO_ID if doc_id is None else doc_id, row
-                    for gram, start, end in zip(grams, starts, starts[1:]):
-                        if gram in rare:
-                            yield gram, (*place, start), text[start:end + length - 1]
-                        elif gram in common:
-                            for at in range(start, end):
-                                window = text[at:at + length]
-                                own = hashlib.blake2b(window, digest_size=8).digest()
-                                yield int.from_bytes(own, "little", signed=True), (*place, at), window
-
-        def rows():
-            first, held = {}, 0
-            for gram, place, text in pieces():
-                known = first.get(text)
-                if known is None:
-                    first[text] = gram, place
-                    held += len(text) + 300
-                else:
-                    if place < known[1]:
-                        first[text], place = (gram, place), known[1]
-                    yield gram ^ place[1], *place, None, len(text) - length + 1
-                if held > memory:
-                    yield from ((gram, *place, text, None) for text, (gram, place) in first.items())
-                    first, held = {}, 0
-            yield from ((gram, *place, text, None) for text, (gram, place) in first.items())
+                    grams, starts = (found.tolist() for found in stretches(text, length))
+                    for gram, start, end in zip(grams, starts, [*starts[1:], len(text) - length + 1]):
+                        if gram in rare or gram in common:
+                            piece, is_common = text[start:end + length - 1], gram in common
+                            place = _NO_ID if doc_id is None else doc_id, row, start
+                            yield from earliest.add(piece, _own_gram(piece) if is_common else gram, place,
+                                                    end - start, int(is_common))
+            yield from earliest.rest()
         return _batches(rows(), _UNITS)
     return settle
 
 
-def _compare(length: int, together: int):
-    """Spans of windows that start earlier too, from stretches that come sorted by gram."""
+def _compare(length: int, together: int, memory: int):
+    """Windows that repeat earlier ones, from texts that come sorted by gram.
+
+    What is left of a common gram's stretches is cut into windows, each under its own hash, to be
+    compared in another pass.
+    """
     def later_windows(groups: list[dict]) -> Iterator[tuple]:
         """Groups that hold one text have nothing to compare."""
         met = sorted((place, text) for group in groups if len(group) > 1 for text, place in group.items())
-        places, texts = [p for p, _ in met], [t for _, t in met]
-        which, offset = repeats(texts, length)
-        for edge, last in _runs(which * 256 + offset):
-            _, row, start = places[edge // 256]
-            yield row, start + edge % 256, start + last % 256 + length
+        which, offset = repeats([text for _, text in met], length)
+        for first, last in _runs(which * 256 + offset):
+            doc_id, row, start = met[first // 256][0]
+            yield row ^ start, doc_id, row, start + first % 256, last - first + 1, 0, None
 
     def compare(batches):
-        def spans():
-            groups, group, waiting, current = [], {}, 0, None
+        earliest, groups, group = _Earliest(memory), [], {}
+
+        def close(is_common: int) -> Iterator[tuple]:
+            """Take up a gram's texts once all have been read."""
+            if is_common:
+                for text, (doc_id, row, start) in group.items():
+                    for at in range(len(text) - length + 1):
+                        window = hashlib.blake2b(text[at:at + length], digest_size=16).digest()
+                        yield from earliest.add(window, _own_gram(window), (doc_id, row, start + at), 1, 0)
+            elif len(group) > 1:
+                groups.append(group.copy())
+                if sum(map(len, groups)) >= together:
+                    yield from later_windows(groups)
+                    groups.clear()
+            group.clear()
+
+        def rows():
+            current, was_common = None, 0
             for batch in batches:
-                for gram, doc_id, row, start, text, repeated in zip(*(c.to_pylist() for c in batch.columns)):
+                for gram, doc_id, row, start, windows, common, text in zip(*(c.to_pylist() for c in batch.columns)):
                     if text is None:
-                        yield row, start, start + repeated + length - 1
+                        yield gram, doc_id, row, start, windows, 0, None
                         continue
                     if gram != current:
-                        if len(group) > 1:
-                            groups.append(group)
-                            waiting += len(group)
-                        if waiting >= together:
-                            yield from later_windows(groups)
-                            groups, waiting = [], 0
-                        group, current = {}, gram
+                        yield from close(was_common)
+                        current, was_common = gram, common
                     place = doc_id, row, start
                     known = group.setdefault(text, place)
                     if known != place:
                         group[text] = min(known, place)
-                        _, row, start = max(known, place)
-                        yield row, start, start + len(text)
-            yield from later_windows([*groups, group])
-        return _batches(spans(), _SPANS)
+                        yield row ^ start, *max(known, place), windows, 0, None
+            yield from close(was_common)
+            yield from later_windows(groups)
+            yield from earliest.rest()
+        return _batches(rows(), _UNITS)
     return compare
 
 
@@ -203,19 +223,22 @@ def remove_repeats(docs: DataFrame, length: int = 100, common: int = 1000, toget
     the UTF-8 bytes that stay.  Null counts as empty, and texts shorter than ``length`` stay
     whole.  Of rows repeated in full the first stays.  ``length`` may be 64 to 140.
 
-    A gram that more than ``common`` stretches hold has its windows compared one by one;
+    A gram that more than ``common`` stretches hold has its distinct windows compared one by one;
     ``together`` is about how many stretches share one suffix sort, ``memory`` about how many
     bytes of them a task holds to settle copies among its own rows.
     """
-    rows = cut_lineage(docs.select("doc_id", "text").mapInArrow(_cut(length), _STRETCHES))
+    rows = cut_lineage(docs.select("doc_id", "text").mapInArrow(_cut(length), _ROWS))
     held = rows.select("row", F.explode("grams").alias("gram"))
     repeated = cut_lineage(held.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"))
-    marks = (held.join(repeated, "gram").groupBy("row")
-             .agg(F.collect_set(F.when(F.col("n") <= common, F.col("gram"))).alias("rare"),
-                  F.collect_set(F.when(F.col("n") > common, F.col("gram"))).alias("common")))
-    units = (rows.join(marks, "row").select("row", "doc_id", "text", "grams", "starts", "rare", "common")
+    marks = cut_lineage(
+        held.join(repeated, "gram").groupBy("row")
+        .agg(F.collect_set(F.when(F.col("n") <= common, F.col("gram"))).alias("rare"),
+             F.collect_set(F.when(F.col("n") > common, F.col("gram"))).alias("common")))
+    units = (rows.select("row", "doc_id", "text").join(marks, "row").select("row", "doc_id", "text", "rare", "common")
              .mapInArrow(_settle(length, memory), _UNITS))
-    spans = (units.repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare(length, together), _SPANS)
-             .groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    for _ in range(2):  # first by stretches, then by the windows of common grams
+        units = units.repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare(length, together, memory), _UNITS)
+    end = F.col("start") + F.col("windows") + (length - 1)
+    spans = cut_lineage(units.groupBy("row").agg(F.collect_list(F.struct("start", end.alias("end"))).alias("spans")))
     return (rows.select("row", "doc_id", "text").join(spans, "row", "left").select("doc_id", "text", "spans")
             .mapInArrow(_remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
