@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_PIECE = re.compile(r"\s*[^\w\s]*\w+|\s*[^\w\s]+|\s+")
+# An underscore is punctuation to the tokenizers and a letter to Python.
+_PIECE = re.compile(r"\s*(?:[^\w\s]|_)*[^\W_]+|\s*(?:[^\w\s]|_)+|\s+")
 _LETTERS = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
-_WORDS, _PIECES, _LONGEST = 500_000, 900_000, 64
+_WORDS, _PIECES, _LONGEST = 1_000_000, 400_000, 64
 
 
 def _byte_alphabet() -> dict[int, str]:
@@ -42,9 +44,9 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        # Such texts are encoded in one go: special strings, and characters that Python
-        # takes for white space and the tokenizers do not.
-        self._whole = re.compile("|".join([*special, "[\x1c-\x1f]"]))
+        # Such texts are encoded in one go: special strings, and characters that Python takes
+        # for white space or puts in lower case otherwise than the tokenizers do.
+        self._whole = re.compile("|".join([*special, "[\x1c-\x1f\u0130\u1c89\u1c8a]"]))
         normalizer = self._tokenizer.normalizer
         self._folds = normalizer is not None and normalizer.normalize_str("A") == "a"
         self._model = self._tokenizer.model
@@ -56,16 +58,15 @@ class WordEncoder:
 
     def _merge(self, word: str) -> bytes:
         """The ids of letters alone, which need only the merges."""
+        if self._folds:  # case and white space make no difference
+            word = word.lstrip().lower()
         shown = word.encode().decode("latin-1").translate(_ALPHABET)
-        return np.array([t.id for t in self._model.tokenize(shown)], "<u4").tobytes()
+        return array("I", [t.id for t in self._model.tokenize(shown)]).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        letters = _LETTERS.fullmatch(piece)
-        if self._folds and letters:  # case and white space make no difference
-            piece = piece.lstrip().lower()
-        ids = self._pieces.get(piece)
-        if ids is None:
-            ids = self._merge(piece) if letters else self._encode(piece)
+        ids = self._pieces.get(piece) or piece[0] == " " and self._words.get(piece[1:])
+        if not ids:
+            ids = self._merge(piece) if _LETTERS.fullmatch(piece) else self._encode(piece)
             if len(piece) <= _LONGEST:
                 if len(self._pieces) >= _PIECES:
                     self._pieces.clear()
@@ -83,7 +84,10 @@ class WordEncoder:
         known = self._words
         if len(known) >= _WORDS:
             known.clear()
-        for word in set(words).difference(known):
+        for word in sorted(set(words).difference(known), key=len):  # a word before those that hold it
+            if _LETTERS.fullmatch(word):
+                known[word] = self._merge(" " + word)
+                continue
             # A space that follows white space or a special string can't be cut off there.
             cut = word and not word[-1].isspace() and not self._whole.search(word)
             known[word] = self._by_piece(" " + word) if cut else None

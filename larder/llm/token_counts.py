@@ -57,6 +57,8 @@ class PieceCounter(dict):
         return count
 
     def count(self, text: bytes) -> int:
+        if _SPACE.encode() in text:  # the sign itself counts as a space
+            return len(self._processor.encode(text.decode()))
         return sum(map(self.__getitem__, _PIECE.findall(b" " + text))) if text else 0
 
 
