@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import landing
+from larder.operators import landing, zone
 from larder.session import job_dir
 from larder.sinks.lake import write_parquet
 from larder.tables import read_table
@@ -57,3 +57,8 @@ def crm_subcategory_mismatches(spark: SparkSession, root: str) -> DataFrame:
 def landing_file_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per landing file: run id, lines received, distinct lines and lines quarantined."""
     return landing.file_summary(_lines(spark, root))
+
+
+def landing_zone_load(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Complete landing runs as typed lake tables, one per dataset, with a report on each run."""
+    return zone.load_runs(read_table(spark, root, "landing_runs"), lake or job_dir(spark, "lake", "landing_zone"))

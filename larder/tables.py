@@ -63,6 +63,9 @@ LANDING_RECORDS = (
     "file_name string, line_no int, system string, entity string, record string"
 )
 
+# Complete landing runs, eleven datasets each, in the form of landing_records.
+LANDING_RUNS = LANDING_RECORDS
+
 SCHEMAS: dict[str, str] = {
     "drivers": DRIVERS,
     "restaurants": RESTAURANTS,
@@ -73,6 +76,7 @@ SCHEMAS: dict[str, str] = {
     "order_status": ORDER_STATUS,
     "api_responses": API_RESPONSES,
     "landing_records": LANDING_RECORDS,
+    "landing_runs": LANDING_RUNS,
 }
 
 
