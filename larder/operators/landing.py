@@ -4,16 +4,18 @@ A landing line is read as one JSON object against its entity's declared
 schema: field names match exactly, unknown fields are ignored, a missing
 field or JSON null gives null.  A line that is not one complete JSON object
 is quarantined as ``malformed``; a line whose fields hold values of the wrong
-JSON type (a quoted integer, an unparseable date) as ``type``.  Parsing is
-``from_json`` with a corrupt-record column, JVM-side.
+JSON type (a quoted integer, an unparseable date) as ``type``.  Each line is
+parsed once (see ``larder.functions.json``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from larder.functions import temporal, text
+from larder.functions import temporal
+from larder.functions.json import read_fields, with_object
 
 # Declared JSON schema of each landing entity, keyed by (system, entity).
 ENTITY_SCHEMAS: dict[tuple[str, str], str] = {
@@ -28,18 +30,11 @@ ENTITY_SCHEMAS: dict[tuple[str, str], str] = {
         "merchant_id bigint, name string, contract_type string, category string, "
         "sub_category string, delivery_time int, dt_current_timestamp timestamp_ntz, cnpj string"),
     ("kafka", "merchants"): (
-        "merchant_id bigint, city string, address string, min_order double, group_id string, "
+        "merchant_id bigint, city string, address string, min_order decimal(10,2), group_id string, "
         "price_range int, shift_opening int, shift_closing int, week_availability string, "
         "dt_current_timestamp timestamp_ntz, cnpj string"),
 }
 
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
-}
-
 # Allowed CRM (category, sub-category) pairs.
 CRM_CATEGORIES: dict[str, list[str]] = {
     "Fast Food": ["Burger", "Pizza", "Fried Chicken", "Tacos"],
@@ -51,56 +46,29 @@ CRM_CATEGORIES: dict[str, list[str]] = {
 }
 
 
-def _fields(ddl: str) -> list[str]:
-    from larder.tables import columns_of
-    return columns_of(ddl)
-
-
-def is_object_text(record: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    parsed = F.from_json(record, "map<string, string>")
-    return F.coalesce(text.json_object_text(record) & parsed.isNotNull(), F.lit(False))
-
-
-def _text_holds_other(record: Column, ddl: str) -> Column:
-    """True when a text field holds a number, boolean, list or object, which the reader
-    would take as text."""
-    # NaN tokens are numbers here but no JSON, so they are put aside before parsing.
-    value = F.try_parse_json(F.regexp_replace(record, r":\s*(NaN|[+-]?Infinity)\s*(?=[,}])", ": 0"))
-    texts = [f for f in _fields(ddl) if f" {f} string," in f" {ddl.replace(chr(10), ' ')},"]
-    kinds = [F.schema_of_variant(F.try_variant_get(value, f"$.{f}", "variant")) for f in texts]
-    found = F.lit(False)
-    for kind in kinds:
-        found |= F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False))
-    return found
+def _fields(value: Column, system: str, entity: str) -> tuple[Column, Column]:
+    """A parsed line's declared fields and, if it can't be read, why."""
+    fields, fits = read_fields(value, T.StructType.fromDDL(ENTITY_SCHEMAS[(system, entity)]))
+    return fields, F.when(value.isNull(), F.lit("malformed")).when(~fits, F.lit("type"))
 
 
 def parse_lines(lines: DataFrame, system: str, entity: str) -> DataFrame:
     """Parse one entity's lines (one row per distinct file_name, line_no) and
     classify each as loaded or rejected (``reason`` null when loaded)."""
-    ddl = ENTITY_SCHEMAS[(system, entity)]
-    sel = lines.filter((F.col("system") == system) & (F.col("entity") == entity))
     # Rows sharing (file_name, line_no) are copies of one line, so a plain
     # distinct keeps one of each as a hash aggregate.
-    sel = sel.distinct()
-    parsed = F.from_json(F.col("record"), ddl + ", _corrupt_record string", JSON_OPTIONS)
-    reason = (F.when(~is_object_text(F.col("record")), F.lit("malformed"))
-               .when(F.col("_j._corrupt_record").isNotNull() | _text_holds_other(F.col("record"), ddl), F.lit("type")))
-    return sel.select("file_name", "line_no", "system", "entity", "record",
-                      parsed.alias("_j")).withColumn("reason", reason)
+    sel = lines.filter((F.col("system") == system) & (F.col("entity") == entity)).distinct()
+    fields, reason = _fields(F.col("_value"), system, entity)
+    return (with_object(sel, "record", "_value")
+            .select("file_name", "line_no", "system", "entity", "record", fields.alias("_j"), reason.alias("reason")))
 
 
 def _typed(parsed: DataFrame, system: str, entity: str) -> DataFrame:
-    fields = _fields(ENTITY_SCHEMAS[(system, entity)])
-    cols = []
-    for f in fields:
-        c = F.col(f"_j.{f}")
-        if f == "last_access_time":
-            c = temporal.from_epoch_millis(c)
-        elif f == "min_order":
-            c = F.round(c.try_cast("decimal(38,18)"), 2).try_cast("decimal(10,2)")
-        cols.append(c.alias(f))
-    return parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", *cols)
+    columns = [F.col(f"_j.{f.name}") for f in T.StructType.fromDDL(ENTITY_SCHEMAS[(system, entity)])]
+    rows = parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", *columns)
+    if "last_access_time" in rows.columns:
+        rows = rows.withColumn("last_access_time", temporal.from_epoch_millis(F.col("last_access_time")))
+    return rows
 
 
 def load_entity(lines: DataFrame, system: str, entity: str) -> DataFrame:
@@ -108,39 +76,35 @@ def load_entity(lines: DataFrame, system: str, entity: str) -> DataFrame:
     return _typed(parse_lines(lines, system, entity), system, entity)
 
 
-def line_reason(record: Column, system: Column, entity: Column) -> Column:
-    """Why a line cannot be read against its entity's schema (null when it can):
-    ``malformed`` or ``type``.  Lines of unknown entities are not classified."""
-    reason = None
-    for (s, e), ddl in ENTITY_SCHEMAS.items():
-        corrupt = F.from_json(record, ddl + ", _corrupt_record string", JSON_OPTIONS)["_corrupt_record"]
-        this = (F.when(~is_object_text(record), F.lit("malformed"))
-                 .when(corrupt.isNotNull() | _text_holds_other(record, ddl), F.lit("type")))
-        cond = (system == s) & (entity == e)
-        reason = F.when(cond, this) if reason is None else reason.when(cond, this)
+def line_reason(value: Column, system: Column, entity: Column) -> Column:
+    """Why a line, parsed to ``value``, cannot be read against its entity's schema
+    (null when it can).  Lines of unknown entities are not classified."""
+    reason = F.lit(None)
+    for s, e in ENTITY_SCHEMAS:
+        reason = F.when((system == s) & (entity == e), _fields(value, s, e)[1]).otherwise(reason)
     return reason
 
 
+def _with_reason(lines: DataFrame) -> DataFrame:
+    """Each distinct line, parsed once, with its reason and how many times it arrived."""
+    distinct = (lines.groupBy("file_name", "line_no", "system", "entity", "record")
+                .agg(F.count(F.lit(1)).alias("copies")))
+    return (with_object(distinct, "record", "_value")
+            .withColumn("reason", line_reason(F.col("_value"), F.col("system"), F.col("entity"))).drop("_value"))
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Each distinct landing line of the four entities, once, with its reason
     (null when readable) and how many times it arrived.  One shuffle."""
-    known = None
-    for s, e in ENTITY_SCHEMAS:
-        cond = (F.col("system") == s) & (F.col("entity") == e)
-        known = cond if known is None else known | cond
-    distinct = (lines.filter(known).groupBy("file_name", "line_no", "system", "entity", "record")
-                .agg(F.count(F.lit(1)).alias("copies")))
-    return distinct.withColumn("reason", line_reason(F.col("record"), F.col("system"), F.col("entity")))
+    known = F.struct("system", "entity").isin([F.struct(F.lit(s), F.lit(e)) for s, e in ENTITY_SCHEMAS])
+    return _with_reason(lines.filter(known))
 
 
 def typed_from_classified(classified: DataFrame, system: str, entity: str) -> DataFrame:
     """The typed rows of one entity from ``classify`` output (readable lines only)."""
-    ddl = ENTITY_SCHEMAS[(system, entity)]
-    rows = classified.filter((F.col("system") == system) & (F.col("entity") == entity)
-                             & F.col("reason").isNull())
-    parsed = rows.select("file_name", "line_no", "reason",
-                         F.from_json(F.col("record"), ddl + ", _corrupt_record string", JSON_OPTIONS).alias("_j"))
-    return _typed(parsed, system, entity)
+    rows = classified.filter((F.col("system") == system) & (F.col("entity") == entity) & F.col("reason").isNull())
+    parsed = with_object(rows, "record", "_value")
+    return _typed(parsed.withColumn("_j", _fields(F.col("_value"), system, entity)[0]), system, entity)
 
 
 def rejects(lines: DataFrame) -> DataFrame:
@@ -171,10 +135,7 @@ def file_summary(lines: DataFrame) -> DataFrame:
     distinct lines, and distinct lines quarantined.  Two shuffles: one to
     classify distinct lines, one to roll them up per file."""
     name = F.element_at(F.split(F.col("file_name"), "/"), -1)
-    per_line = (lines.groupBy("file_name", "line_no", "system", "entity", "record")
-                .agg(F.count(F.lit(1)).alias("copies"))
-                .withColumn("reason", line_reason(F.col("record"), F.col("system"), F.col("entity"))))
-    return (per_line.groupBy("file_name", "system", "entity")
+    return (_with_reason(lines).groupBy("file_name", "system", "entity")
             .agg(F.sum("copies").cast("bigint").alias("lines"),
                  F.count(F.lit(1)).alias("distinct_lines"),
                  F.count("reason").alias("rejected"))

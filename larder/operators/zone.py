@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.json import parse_object, read_fields
+from larder.functions.json import read_fields, with_object
 from larder.session import cut_lineage, fresh_dir
 
 _STAMP = "dt_current_timestamp timestamp_ntz"
@@ -115,7 +115,7 @@ def _typed(lines: DataFrame, ddl: str) -> DataFrame:
     """Each line parsed once: the declared columns, or else its text and the reason it can't be read."""
     schema = T.StructType.fromDDL(ddl)
     fields, fits = read_fields(F.col("value"), schema)
-    parsed = lines.withColumn("value", parse_object(F.col("record"))).select(
+    parsed = with_object(lines, "record", "value").select(
         "*", fields.alias("fields"), F.when(F.col("value").isNull(), "malformed").when(~fits, "type").alias("reason"))
     good = F.col("reason").isNull()
     return parsed.select("file_name", "line_no", *(F.when(good, F.col(f"fields.{f.name}")).alias(f.name) for f in schema),

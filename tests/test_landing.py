@@ -26,7 +26,7 @@ def _field_ok(kind: str, v) -> bool:
     if kind in ("bigint", "int"):
         limit = 2**63 if kind == "bigint" else 2**31
         return isinstance(v, int) and not isinstance(v, bool) and -limit <= v < limit
-    if kind == "double":
+    if kind in ("double", "decimal(10,2)"):
         return isinstance(v, (int, float)) and not isinstance(v, bool)
     if kind == "string":
         return isinstance(v, str)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.functions import text
+from larder.functions.json import parse_object
 from larder.operators.landing import line_reason
 from larder.operators.prices import price_usd
 from larder.plans.generation import _run_seed
@@ -34,9 +35,10 @@ def test_price_is_a_json_number(spark):
 
 def test_landing_text_fields_hold_text(spark):
     line = '{"merchant_id": 1, "name": %s, "delivery_time": 5}'
-    rows = [line % '"x"', line % "null", line % "123", line % "true", line % '{"q": 1}', line % '"x"' + "\r", line % '"x"' + line % '"y"']
-    reason = lambda r: line_reason(r, F.lit("salesforce"), F.lit("merchants"))
-    assert values(spark, reason, rows) == [None, None, "type", "type", "type", None, "malformed"]
+    rows = [line % '"x"', line % "null", line % "123", line % "true", line % '{"q": 1}', line % '"x"' + "\r", line % '"x"' + line % '"y"',
+            line.replace('"', "'") % "'x'", (line % "123").replace("}", ', "list": [NaN]}'), line % '123, "name": "x"']
+    reason = lambda r: line_reason(parse_object(r), F.lit("salesforce"), F.lit("merchants"))
+    assert values(spark, reason, rows) == [None, None, "type", "type", "type", None] + ["malformed"] * 4
 
 
 def test_numbers_keep_every_digit(spark):
