@@ -66,12 +66,6 @@ def plain_number_text(x: Column) -> Column:
     return F.when(exponent.isNull(), java).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))
 
 
-def json_object_text(body: Column) -> Column:
-    """True when the text is one complete JSON object, white space around it aside."""
-    objects = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, string>>")
-    return F.coalesce((F.size(objects) == 1) & objects[0].isNotNull(), F.lit(False)) & strip_ws(body).startswith("{")
-
-
 def extended_json_instant(text: Column) -> Column:
     """Read an Extended JSON date: ``{"$date": "<ISO instant>Z"}`` or
     ``{"$date": {"$numberLong": "<ms>"}}``, as UTC wall time in milliseconds.

@@ -1,9 +1,9 @@
 """Transforms over captured price-API and crew-roster responses.
 
 Responses are rows (response_id, endpoint, asset, url, requested_at,
-http_status, error, body).  Bodies are parsed with ``from_json`` against
-declared schemas, JVM-side; malformed or truncated bodies parse to null and
-become outcomes instead of failures.
+http_status, error, body).  Bodies are parsed JVM-side and values taken by
+their JSON type; malformed or truncated bodies parse to null and become
+outcomes instead of failures.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import text
+from larder.functions.json import parse_object
 
-QUOTE_SCHEMA = "struct<usd: double, usd_24h_change: double>"
+# JSON has no NaN, but the price API sends the token; it is read as this number, which no price is.
+NAN_STAND_IN = -1.5e300
 ROSTER_PEOPLE_SCHEMA = "struct<people: array<struct<craft: string, name: string>>>"
 ROSTER_NUMBER_SCHEMA = "struct<number: int>"
 
@@ -43,25 +45,30 @@ def finite(x: Column) -> Column:
     return F.coalesce(x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")), F.lit(False))
 
 
+def response_object(body: Column) -> Column:
+    """The one JSON object that a body holds, else null; see ``NAN_STAND_IN`` for NaN tokens."""
+    return parse_object(F.regexp_replace(body, r"(?<=[:,\[])(\s*)NaN(?=\s*[,}\]])", f"$1{NAN_STAND_IN}"))
+
+
 def asset_quote(body: Column, asset: Column) -> Column:
     """The quote object under ``asset`` in a price body, as (usd, usd_24h_change).
 
-    The body is first split into its top-level keys, so one odd key cannot
-    spoil another.  A value that is not an object, or a field that is not a
-    JSON number (quoted text, true, null), reads as null; a NaN token reads NaN.
+    A value that is not an object, or a field that is not a JSON number (quoted
+    text, true, null), reads as null; a NaN token reads NaN.
     """
-    raw = F.try_element_at(F.from_json(body, "map<string, string>"), asset)
-    quote = F.from_json(raw, QUOTE_SCHEMA)
-    # The parser takes "NaN" and "Infinity" in quotes for numbers too, so quotes are looked for in the body.
-    quoted = lambda name: F.concat(F.lit('"\\Q'), asset, F.lit(f'\\E"\\s*:\\s*\\{{[^{{}}]*"{name}"\\s*:\\s*"'))
-    number = lambda name: F.when(~F.regexp_like(body, quoted(name)), quote[name]).alias(name)
+    quote = F.try_element_at(F.try_variant_get(response_object(body), "$", "map<string,variant>"), asset)
+
+    def number(name: str) -> Column:
+        value = F.try_variant_get(quote, f"$.{name}", "variant")
+        is_number = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL.*)$")
+        read = F.when(is_number, F.try_variant_get(value, "$", "double"))
+        return F.when(read == NAN_STAND_IN, float("nan")).otherwise(read).alias(name)
     return F.struct(number("usd"), number("usd_24h_change"))
 
 
 def price_usd(body: Column, asset: Column, status: Column) -> Column:
     """``body[asset].usd`` of a 200 response whose body is one JSON object."""
-    usable = (status == 200) & F.coalesce(text.json_object_text(body), F.lit(False))
-    return F.when(usable, asset_quote(body, asset)["usd"])
+    return F.when(status == 200, asset_quote(body, asset)["usd"])
 
 
 def keyed_prices(responses: DataFrame) -> DataFrame:
@@ -75,7 +82,7 @@ def keyed_prices(responses: DataFrame) -> DataFrame:
 def quotes(responses: DataFrame, asset: str = "bitcoin") -> DataFrame:
     """Usable quotes of one asset: price, 24-hour change and a message."""
     r = responses.filter((F.col("endpoint") == "simple_price") & (F.col("asset") == asset))
-    usable = (F.col("http_status") == 200) & F.coalesce(text.json_object_text(F.col("body")), F.lit(False))
+    usable = F.col("http_status") == 200
     q = asset_quote(F.col("body"), F.lit(asset))
     out = r.select("response_id", "requested_at",
                    F.when(usable, q["usd"]).alias("usd"),
@@ -135,7 +142,7 @@ def roster_entries(body: Column) -> Column:
 
 def roster_ok(body: Column, status: Column) -> Column:
     """A roster response is usable when it is a 200 holding a people list."""
-    parsed_ok = F.coalesce(text.json_object_text(body), F.lit(False)) & roster_entries(body).isNotNull()
+    parsed_ok = response_object(body).isNotNull() & roster_entries(body).isNotNull()
     return F.coalesce((status == 200) & parsed_ok, F.lit(False))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.functions import text
 from larder.functions.json import parse_object
 from larder.operators.landing import line_reason
-from larder.operators.prices import price_usd
+from larder.operators.prices import price_usd, response_object
 from larder.plans.generation import _run_seed
 from larder.sinks.lake import refuse_overlap
 
@@ -23,7 +23,8 @@ def values(spark, column, rows, kind="string"):
 
 def test_one_json_object(spark):
     rows = ['{"a": 1}', ' {"a": {"b": 2}}\r\n', '{"a": 1} {"b": 2}', '{"a": 1},{"b": 2}', "[]", '{"a": 1', "", None, '{"a": NaN}', "1"]
-    assert [bool(v) for v in values(spark, text.json_object_text, rows)] == [True, True] + [False] * 6 + [True, False]
+    held = values(spark, lambda body: response_object(body).isNotNull(), rows + ["{'a': 1}"])
+    assert held == [True, True] + [False] * 6 + [True, False, False]
 
 
 def test_price_is_a_json_number(spark):
@@ -31,6 +32,10 @@ def test_price_is_a_json_number(spark):
     found = values(spark, lambda b: price_usd(b, F.lit("bitcoin"), F.lit(200)),
                    [body % "41000.5", body % "41000.5" + "\n", body % '"NaN"', body % '"Infinity"', body % '"5"', body % "1" + body % "2"])
     assert found == [41000.5, 41000.5, None, None, None, None]
+    odd = ['{"x": {"y": 1}, "bitcoin": {"usd": "NaN"}}', '{"bitcoin": {"\\u0075sd": "Infinity"}}', "{'bitcoin': {'usd': 5}}",
+           '{"list": [NaN, 1], "bitcoin": {"usd": 5, "usd_24h_change": NaN}}', '{"bitcoin": {"usd": NaN}}']
+    found = values(spark, lambda b: price_usd(b, F.lit("bitcoin"), F.lit(200)), odd)
+    assert found[:4] == [None, None, None, 5.0] and found[4] != found[4]
 
 
 def test_landing_text_fields_hold_text(spark):
