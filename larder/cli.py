@@ -73,6 +73,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--seed", type=int, default=7)
     parser.add_argument("--run-time", help="run time, ISO text; default now")
     parser.add_argument("--jdbc-url", help="relational store; default catalog tables")
+    parser.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE",
+                        help="connection option such as user or driver; may be repeated")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
@@ -80,7 +82,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("larder-" + args.mode, args.master)
     run_time = datetime.fromisoformat(args.run_time) if args.run_time else None
     result = run(spark, args.mode, args.root, prefix=args.prefix, target=args.target,
-                 rows=args.rows, seed=args.seed, run_time=run_time, jdbc_url=args.jdbc_url)
+                 rows=args.rows, seed=args.seed, run_time=run_time, jdbc_url=args.jdbc_url,
+                 jdbc_properties=dict(option.split("=", 1) for option in args.jdbc_option))
     if args.mode == "relational":
         print(json.dumps({t: r.inserted for t, r in result.items()}))
     else:

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ from larder.operators.rows import audited, report_audit
 from larder.session import cut_lineage, fresh_dir, job_dir
 from larder.sinks.catalog import ensure_database, replace_table
 from larder.sinks.lake import layer_path, publish, refuse_overlap, write_parquet
-from larder.tables import FOOD_ORDERS, MENU_ITEMS, read_table, table_path
+from larder.sources.files import document_scan
+from larder.sources.relational import JdbcStore
+from larder.tables import FOOD_ORDERS, MENU_ITEMS, SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -82,37 +85,71 @@ def refresh(spark: SparkSession, source: DataFrame, table: str, projection: list
     return Refresh(load_warehouse(spark, bronze, table, database), audit, bronze)
 
 
-def relational_source(spark: SparkSession, root: str, table: str, jdbc_url: str | None = None,
-                      properties: dict[str, str] | None = None, **partitioning) -> DataFrame:
-    """The relational table as a DataFrame: from a JDBC database when a URL is
-    given (optionally split into range queries on a numeric column), else from
-    its Parquet export under ``root``; either way with the declared columns."""
-    if jdbc_url:
-        from larder.sources.relational import jdbc_scan
-        return jdbc_scan(spark, jdbc_url, table, properties, **partitioning)
-    return read_table(spark, root, table)
+@dataclass(frozen=True)
+class Database:
+    """How to reach the relational source: JDBC URL, driver options such as user and
+    password, and over how many connections to read a table."""
+    url: str
+    properties: dict[str, str] = field(default_factory=dict)
+    connections: int = 1
 
 
-def drivers_to_warehouse(spark: SparkSession, root: str, jdbc_url: str | None = None) -> DataFrame:
+_KEYS = {"drivers": "driver_id", "restaurants": "restaurant_id"}
+
+
+def relational_source(spark: SparkSession, root: str, table: str, database: Database | None = None) -> DataFrame:
+    """The relational table as a DataFrame: from a database when one is given, in even
+    ranges of the table's id, else from its Parquet export under ``root``."""
+    if database is None:
+        return read_table(spark, root, table)
+    store = JdbcStore(spark, database.url, database.properties)
+    if database.connections == 1:
+        return store.read(table)
+    return store.read_evenly(table, _KEYS[table], database.connections)
+
+
+def drivers_to_warehouse(spark: SparkSession, root: str, database: Database | None = None) -> DataFrame:
     """Full refresh of drivers through bronze; birth date and batch time as text."""
-    source = relational_source(spark, root, "drivers", jdbc_url)
-    return refresh(spark, source, "drivers", driver_projection()).table
+    return refresh(spark, relational_source(spark, root, "drivers", database), "drivers", driver_projection()).table
 
 
-def restaurants_to_warehouse(spark: SparkSession, root: str, jdbc_url: str | None = None) -> DataFrame:
+def restaurants_to_warehouse(spark: SparkSession, root: str, database: Database | None = None) -> DataFrame:
     """Full refresh of restaurants through bronze, values unchanged."""
-    source = relational_source(spark, root, "restaurants", jdbc_url)
+    source = relational_source(spark, root, "restaurants", database)
     return refresh(spark, source, "restaurants", RESTAURANT_PROJECTION).table
 
 
-def users_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+def _collection(spark: SparkSession, root: str, table: str, export: str | None) -> DataFrame:
+    """A document collection from the folder of its JSON export, else from its Parquet export under ``root``."""
+    return document_scan(spark, export, SCHEMAS[table]) if export else read_table(spark, root, table)
+
+
+def users_to_warehouse(spark: SparkSession, root: str, export: str | None = None) -> DataFrame:
     """Full refresh of the users collection, without object id and last access."""
-    return refresh(spark, read_table(spark, root, "user_docs"), "users", USER_PROJECTION).table
+    return refresh(spark, _collection(spark, root, "user_docs", export), "users", USER_PROJECTION).table
 
 
-def payments_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+def payments_to_warehouse(spark: SparkSession, root: str, export: str | None = None) -> DataFrame:
     """Full refresh of the payments collection, without the object id."""
-    return refresh(spark, read_table(spark, root, "payment_docs"), "payments", PAYMENT_PROJECTION).table
+    return refresh(spark, _collection(spark, root, "payment_docs", export), "payments", PAYMENT_PROJECTION).table
+
+
+def freshness(table: DataFrame, name: str) -> DataFrame:
+    """One row on a warehouse table: its rows, the newest batch time and how many rows carry it."""
+    times = table.groupBy(F.col("dt_current_timestamp").cast("timestamp_ntz").alias("batch")).agg(F.count("*").alias("n"))
+    return times.agg(F.lit(name).alias("table_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                     F.max("batch").alias("latest_batch"),
+                     F.coalesce(F.max_by("n", "batch"), F.lit(0)).alias("latest_rows"))
+
+
+def warehouse_refresh(spark: SparkSession, root: str, users_export: str | None = None,
+                      payments_export: str | None = None, database: Database | None = None) -> DataFrame:
+    """Refresh all four warehouse tables in one run and report how fresh each one is."""
+    tables = {"drivers": drivers_to_warehouse(spark, root, database),
+              "restaurants": restaurants_to_warehouse(spark, root, database),
+              "users": users_to_warehouse(spark, root, users_export),
+              "payments": payments_to_warehouse(spark, root, payments_export)}
+    return reduce(DataFrame.unionByName, (freshness(table, name) for name, table in tables.items()))
 
 
 def driver_preview(spark: SparkSession, source: DataFrame, n: int = 10) -> DataFrame:
@@ -131,13 +168,13 @@ def reload_drivers_from_bronze(spark: SparkSession, lake: str | None = None) ->
     return load_warehouse(spark, bronze, "drivers")
 
 
-def driver_preview_load(spark: SparkSession, root: str, n: int = 10, jdbc_url: str | None = None) -> DataFrame:
+def driver_preview_load(spark: SparkSession, root: str, n: int = 10, database: Database | None = None) -> DataFrame:
     """Manual run: a ten-driver preview, and, as a separate step, a reload of the
     warehouse drivers table from the bronze snapshot already in the lake.
 
     From a JDBC source the limit is pushed into the database query where the
     dialect supports it, so only ``n`` rows are read."""
-    preview = driver_preview(spark, relational_source(spark, root, "drivers", jdbc_url), n)
+    preview = driver_preview(spark, relational_source(spark, root, "drivers", database), n)
     reload_drivers_from_bronze(spark)
     return preview
 
@@ -253,6 +290,12 @@ SILVER_REWRITE_SQL = "SELECT * FROM food_orders"
 
 MANAGED_TABLE_ROUNDTRIP_SQL = "SELECT * FROM menu_items"
 
+WAREHOUSE_REFRESH_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS table_name, count(*) AS row_count, max(dt_current_timestamp) AS latest_batch,
+  count(*) FILTER (dt_current_timestamp = (SELECT max(dt_current_timestamp) FROM {source})) AS latest_rows
+FROM {source}""" for name, source in
+    {"drivers": "drivers", "restaurants": "restaurants", "users": "user_docs", "payments": "payment_docs"}.items())
+
 ORDERS_MERGE_INTO_LAKE_SQL = """
 SELECT order_id, user_id, restaurant_cnpj, menu_id, driver_license_number, order_date, total_amount,
        payment_id, dt_current_timestamp, CAST(order_date AS DATE) AS order_day

@@ -25,10 +25,12 @@ def document_scan(spark: SparkSession, path: str, schema: str, fmt: str = "json"
                   typed_ids: bool = False) -> DataFrame:
     """A whole document collection exported to files, with its declared schema.
 
+    A value that doesn't fit its column fails the read, since a null in its place would
+    replace good data further on.
     Extended JSON object ids arrive as ``{"$oid": ...}`` or plain text; with
     ``typed_ids`` an ``_id_time`` column holds the creation time the id carries.
     """
-    df = spark.read.schema(schema).format(fmt).load(path)
+    df = spark.read.schema(schema).option("mode", "FAILFAST").format(fmt).load(path)
     if typed_ids and "_id" in df.columns:
         df = df.withColumn("_id_time", text.object_id_time(F.col("_id")))
     return df

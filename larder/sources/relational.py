@@ -84,11 +84,36 @@ class JdbcStore:
                   .option("upperBound", upper).option("numPartitions", num_partitions))
         return r.load()
 
+    def read_evenly(self, table: str, column: str, parts: int) -> DataFrame:
+        """A table in up to ``parts`` ranges of a numeric column with about as many rows each.
+
+        The database itself finds the bounds, so gaps and clusters in the column don't
+        leave one connection with most of the rows.
+        """
+        found = self._reader().option("query", bounds_query(table, column, parts)).load().collect()
+        return self.spark.read.jdbc(self.url, table, predicates=range_predicates(column, [row[0] for row in found]),
+                                    properties={"preferTimestampNTZ": "true", **self.properties})
+
     def append(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").option("batchsize", self.batch_size).jdbc(
             self.url, table, properties=self.properties)
 
 
+def bounds_query(table: str, column: str, parts: int) -> str:
+    """SQL for the greatest value in each of ``parts`` equal shares of a table's rows."""
+    return (f"SELECT MAX({column}) AS bound FROM (SELECT {column}, NTILE({parts}) OVER (ORDER BY {column}) AS part "
+            f"FROM {table} WHERE {column} IS NOT NULL) shares GROUP BY part")
+
+
+def range_predicates(column: str, bounds: list) -> list[str]:
+    """Conditions that together hold for every row once; rows without a value go with the first."""
+    *inner, _ = sorted(set(bounds)) or [None]
+    after = ["", *(f"{column} > {bound}" for bound in inner)]
+    upto = [*(f"{column} <= {bound}" for bound in inner), ""]
+    ranges = [" AND ".join(filter(None, pair)) or "1 = 1" for pair in zip(after, upto)]
+    return [f"{ranges[0]} OR {column} IS NULL", *ranges[1:]]
+
+
 def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
               **partitioning) -> DataFrame:
     """Every row of a relational table or a ``(SELECT ...) alias`` subquery."""

@@ -114,7 +114,7 @@ def test_refresh_from_jdbc_source(spark):
     drivers = read_table(spark, root, "drivers")
     store.recreate("drivers_src", DRIVERS)
     store.append(drivers, "drivers_src")
-    out = warehouse.refresh(spark, warehouse.relational_source(spark, root, "drivers_src", url, props),
+    out = warehouse.refresh(spark, warehouse.relational_source(spark, root, "drivers_src", warehouse.Database(url, props)),
                             "drivers_jdbc", warehouse.driver_projection())
     assert out.table.count() == drivers.count()
     expected = warehouse.driver_preview(spark, drivers, drivers.count() + 1)
