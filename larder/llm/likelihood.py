@@ -213,7 +213,7 @@ def _frequent(scored: DataFrame, limit: int) -> tuple[dict[bytes, int], np.ndarr
 
 
 def score_documents(docs: DataFrame, model_path: str, held_out: Column, languages: int = 8,
-                    rounds: int = 3, frequent: int = 300_000) -> DataFrame:
+                    rounds: int = 1, frequent: int = 300_000) -> DataFrame:
     """Log10 probabilities of every row's whole text, learned from the rows not ``held_out``.
 
     Tokens are words between white space, A-Z in lower case, and one end per text.  Returns

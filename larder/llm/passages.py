@@ -113,6 +113,22 @@ class _Earliest:
         self._texts, self._held = {}, 0
 
 
+def _joined(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Repeated windows that follow each other in a text as one row."""
+    held = None
+    for row in rows:
+        if row[-1] is not None:
+            yield row
+        elif held and held[2] == row[2] and held[3] + held[4] == row[3]:
+            held = (*held[:4], held[4] + row[4], *held[5:])
+        else:
+            if held:
+                yield held
+            held = row
+    if held:
+        yield held
+
+
 def _settle(length: int, memory: int):
     """The stretches whose gram repeats.  Those of a common gram travel under a hash of their own."""
     def settle(batches):
@@ -131,7 +147,7 @@ def _settle(length: int, memory: int):
                             yield from earliest.add(piece, _own_gram(piece) if is_common else gram, place,
                                                     end - start, int(is_common))
             yield from earliest.rest()
-        return _batches(rows(), _UNITS)
+        return _batches(_joined(rows()), _UNITS)
     return settle
 
 
@@ -184,7 +200,7 @@ def _compare(length: int, together: int, memory: int):
             yield from close(was_common)
             yield from later_windows(groups)
             yield from earliest.rest()
-        return _batches(rows(), _UNITS)
+        return _batches(_joined(rows()), _UNITS)
     return compare
 
 
