@@ -229,7 +229,7 @@ def _remove(batches):
     return _batches(rows(), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", 500)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, common: int = 1000, together: int = 4000,
+def remove_repeats(docs: DataFrame, length: int = 100, common: int = 1000, together: int = 2000,
                    memory: int = 64_000_000) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 

@@ -39,9 +39,9 @@ def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         texts_at, at = texts_at[more], at[more]
         if not len(at):
             break
-        by_symbol = np.argsort(symbols, kind="stable")
-        rank = np.empty(len(symbols), np.int64)
-        rank[by_symbol] = np.arange(len(symbols))
+        by_symbol = np.argsort(symbols, kind="stable").astype(np.int32)
+        rank = np.empty(len(symbols), np.int32)
+        rank[by_symbol] = np.arange(len(symbols), dtype=np.int32)
         # New suffixes stand in the order of the symbols that begin them, after the n empty ones.
         shift = n - np.count_nonzero(symbols == 0)
         order = np.argsort(rank[at])
