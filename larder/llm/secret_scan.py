@@ -58,7 +58,7 @@ class Novelty:
         near 1 whatever their length, alphabet and surroundings.
         """
         around = around.replace(candidate, "")  # a secret given twice is still one
-        alphabet = "".join(kind for kind in _ALPHABETS if not set(kind).isdisjoint(candidate)).encode()
+        alphabet = "".join(kind for kind in _ALPHABETS if not set(kind).isdisjoint(candidate)).encode() or b"+/_-"
         alone, draw = self._size(around), random.Random(0)
         samples = 1 + 128 // len(candidate)  # short strings vary more
         noise = [draw.randbytes(len(candidate)).translate((alphabet * 256)[:256]).decode() for _ in range(samples)]
@@ -85,9 +85,7 @@ def novel_spans(text: str, novelty: Novelty, context: int, least: float) -> list
     """Spans near a sensitive word that the compressor can hardly shorten."""
     found = []
     for start, end in _near_words(text, context):
-        whole = text[start:end]
-        mixed = re.search("[0-9]", whole) and re.search("[A-Za-z]", whole)
-        if mixed and novelty.of(whole, text[max(0, start - 256):start] + text[end:end + 256]) >= least:
+        if novelty.of(text[start:end], text[max(0, start - 256):start] + text[end:end + 256]) >= least:
             found.append((start, "novel", end))
     return found
 
