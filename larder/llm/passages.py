@@ -9,6 +9,7 @@ sorted suffixes of the whole collection (see ``larder.llm.suffixes``).
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,10 @@ GRAM = 32
 _ODD = 0x9E3779B97F4A7C15
 _NO_ID = -2**63
 _ROWS = "row bigint, doc_id bigint, text binary, grams array<bigint>"
-# Without text the windows are known to repeat; where ``common`` the text's gram has many surroundings.
-_UNITS = "gram bigint, doc_id bigint, row bigint, start bigint, windows bigint, common bigint, text binary"
+# Without text the windows are known to repeat.  ``at`` is the gram's place in the text, or ``_COMMON``
+# where the gram has many surroundings.
+_UNITS = "gram bigint, doc_id bigint, row bigint, start bigint, windows bigint, at bigint, text binary"
+_COMMON = -1
 
 
 def _gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -40,13 +43,13 @@ def _gram_hashes(text: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The grams that the windows of a text are filed under, and the first window of each.
+def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The grams that the windows of a text are filed under, the first window of each, and the grams' places.
 
     Of equal grams in a window the first counts, so two windows of a stretch are never equal.
     """
     if len(text) < length:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     least = _gram_hashes(np.frombuffer(text, np.uint8))
     place, width, size = np.arange(len(least), dtype=np.int32), length - GRAM + 1, 1
     while size < width:
@@ -56,7 +59,7 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
         place = np.where(later, place[step:], place[:-step])
         size += step
     starts = np.flatnonzero(np.diff(place, prepend=-1))
-    return least[starts].view(np.int64), starts
+    return least[starts].view(np.int64), starts, place[starts]
 
 
 def _batches(rows: Iterator[tuple], schema: str, limit: int = 5000) -> Iterator[pa.RecordBatch]:
@@ -90,6 +93,12 @@ def _own_gram(text: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
 
 
+def _repeat(place: tuple, windows: int, later: int = 0) -> tuple:
+    """Windows known to repeat travel by row, so that those of a text meet and become one."""
+    _, row, start = place
+    return row, None, row, start + later, windows, None, None
+
+
 class _Earliest:
     """Of equal texts that a task meets only the earliest goes on; the others' windows repeat."""
 
@@ -106,7 +115,7 @@ class _Earliest:
         else:
             if place < known[1]:
                 self._texts[text], place = (gram, place, *more), known[1]
-            yield place[1] ^ place[2], *place, *more, None
+            yield _repeat(place, more[0])
 
     def rest(self) -> Iterator[tuple]:
         yield from ((gram, *place, *more, text) for text, (gram, place, *more) in self._texts.items())
@@ -139,66 +148,80 @@ def _settle(length: int, memory: int):
             for batch in batches:
                 for row, doc_id, text, rare, common in zip(*(c.to_pylist() for c in batch.columns)):
                     text, rare, common = expand(text), set(rare), set(common)
-                    grams, starts = (found.tolist() for found in stretches(text, length))
-                    for gram, start, end in zip(grams, starts, [*starts[1:], len(text) - length + 1]):
+                    grams, starts, places = (found.tolist() for found in stretches(text, length))
+                    for gram, start, end, at in zip(grams, starts, [*starts[1:], len(text) - length + 1], places):
                         if gram in rare or gram in common:
                             piece, is_common = text[start:end + length - 1], gram in common
                             place = _NO_ID if doc_id is None else doc_id, row, start
                             yield from earliest.add(piece, _own_gram(piece) if is_common else gram, place,
-                                                    end - start, int(is_common))
+                                                    end - start, _COMMON if is_common else at - start)
             yield from earliest.rest()
         return _batches(_joined(rows()), _UNITS)
     return settle
 
 
+def _shared_parts(group: dict, length: int) -> list[tuple]:
+    """(place, text) of what texts around one gram may share: a window holds the gram and half of
+    the rest on one side of it, so a side that no other text has is cut off.
+    """
+    half = (length - GRAM) // 2
+    sides = [(text[at - half:at + GRAM] if at >= half else b"", text[at:at + GRAM + half]) for text, (_, at) in group.items()]
+    before, after = (Counter(side) for side in zip(*sides))
+    parts = []
+    for (text, ((doc_id, row, start), at)), (left, right) in zip(group.items(), sides):
+        first = 0 if before[left] > 1 else max(0, at - half + 1)
+        last = len(text) if after[right] > 1 else at - half + length
+        if min(last, len(text)) - first >= length:
+            parts.append(((doc_id, row, start + first), text[first:last]))
+    return parts
+
+
 def _compare(length: int, together: int, memory: int):
     """Windows that repeat earlier ones, from texts that come sorted by gram.
 
     What is left of a common gram's stretches is cut into windows, each under its own hash, to be
     compared in another pass.
     """
-    def later_windows(groups: list[dict]) -> Iterator[tuple]:
-        """Groups that hold one text have nothing to compare."""
-        met = sorted((place, text) for group in groups if len(group) > 1 for text, place in group.items())
+    def later_windows(met: list[tuple]) -> Iterator[tuple]:
+        met.sort()
         which, offset = repeats([text for _, text in met], length)
         for first, last in _runs(which * 256 + offset):
-            doc_id, row, start = met[first // 256][0]
-            yield row ^ start, doc_id, row, start + first % 256, last - first + 1, 0, None
+            yield _repeat(met[first // 256][0], last - first + 1, first % 256)
 
     def compare(batches):
-        earliest, groups, group = _Earliest(memory), [], {}
+        earliest, met, group = _Earliest(memory), [], {}
 
-        def close(is_common: int) -> Iterator[tuple]:
+        def close(is_common: bool) -> Iterator[tuple]:
             """Take up a gram's texts once all have been read."""
             if is_common:
-                for text, (doc_id, row, start) in group.items():
+                for text, ((doc_id, row, start), _) in group.items():
                     for at in range(len(text) - length + 1):
                         window = hashlib.blake2b(text[at:at + length], digest_size=16).digest()
                         yield from earliest.add(window, _own_gram(window), (doc_id, row, start + at), 1, 0)
             elif len(group) > 1:
-                groups.append(group.copy())
-                if sum(map(len, groups)) >= together:
-                    yield from later_windows(groups)
-                    groups.clear()
+                met.extend(_shared_parts(group, length))
+                if len(met) >= together:
+                    yield from later_windows(met)
+                    met.clear()
             group.clear()
 
         def rows():
-            current, was_common = None, 0
+            current, was_common = None, False
             for batch in batches:
-                for gram, doc_id, row, start, windows, common, text in zip(*(c.to_pylist() for c in batch.columns)):
+                for gram, doc_id, row, start, windows, at, text in zip(*(c.to_pylist() for c in batch.columns)):
                     if text is None:
-                        yield gram, doc_id, row, start, windows, 0, None
+                        yield _repeat((None, row, start), windows)
                         continue
                     if gram != current:
                         yield from close(was_common)
-                        current, was_common = gram, common
+                        current, was_common = gram, at == _COMMON
                     place = doc_id, row, start
-                    known = group.setdefault(text, place)
+                    known = group.setdefault(text, (place, at))[0]
                     if known != place:
-                        group[text] = min(known, place)
-                        yield row ^ start, *max(known, place), windows, 0, None
+                        group[text] = min(known, place), at
+                        yield _repeat(max(known, place), windows)
             yield from close(was_common)
-            yield from later_windows(groups)
+            yield from later_windows(met)
             yield from earliest.rest()
         return _batches(_joined(rows()), _UNITS)
     return compare
@@ -229,7 +252,7 @@ def _remove(batches):
     return _batches(rows(), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", 500)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, common: int = 1000, together: int = 2000,
+def remove_repeats(docs: DataFrame, length: int = 100, common: int = 1000, together: int = 1000,
                    memory: int = 64_000_000) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
@@ -253,7 +276,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, common: int = 1000, toget
     units = (rows.select("row", "doc_id", "text").join(marks, "row").select("row", "doc_id", "text", "rare", "common")
              .mapInArrow(_settle(length, memory), _UNITS))
     for _ in range(2):  # first by stretches, then by the windows of common grams
-        units = units.repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare(length, together, memory), _UNITS)
+        units = units.repartition("gram").sortWithinPartitions("gram", "start").mapInArrow(_compare(length, together, memory), _UNITS)
     end = F.col("start") + F.col("windows") + (length - 1)
     spans = cut_lineage(units.groupBy("row").agg(F.collect_list(F.struct("start", end.alias("end"))).alias("spans")))
     return (rows.select("row", "doc_id", "text").join(spans, "row", "left").select("doc_id", "text", "spans")

@@ -68,11 +68,11 @@ def quoting(texts):
     return [(i, t) for i, t in texts if i in ids] + rows + [(5000, made[1]), (5000, made[1]), (None, made[2])]
 
 
-@pytest.mark.parametrize("settings", [{}, {"common": 5, "together": 50, "memory": 20_000}])
+@pytest.mark.parametrize("settings", [{}, {"length": 101}, {"common": 5, "together": 50, "memory": 20_000}])
 def test_removed_bytes_match_brute_force(spark, quoting, no_docs, settings):
     shuffled = random.Random(1).sample(quoting, len(quoting))
     docs = spark.createDataFrame([(i, t, "x", "y", "z") for i, t in shuffled],
                                  "doc_id bigint, text string, row string, gram string, start string").repartition(5)
     got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, **settings).collect()]
-    assert sorted(got, key=order) == sorted(removed(quoting), key=order)
+    assert sorted(got, key=order) == sorted(removed(quoting, settings.get("length", 100)), key=order)
     assert remove_repeats(no_docs).count() == 0
