@@ -63,17 +63,35 @@ def _unpack(best: Column) -> tuple[Column, Column]:
     return status, when
 
 
-def current_status(cleaned: DataFrame) -> DataFrame:
-    """Latest status per order by event time; ties go to the later step.
+PROGRESS = "order_id string, best bigint, events bigint, delivered_at timestamp_ntz"
+
+
+def event_progress(cleaned: DataFrame) -> DataFrame:
+    """Each event as the progress of an order that has no other.
 
-    The ordering key (event time, step) is packed into one long, so the
-    per-order maximum is a fixed-width hash aggregate with partial
-    aggregation; status and time are unpacked from it afterwards.
+    ``best`` packs the ordering key (event time, step) into one long, so the per-order maximum
+    is a fixed-width hash aggregate with partial aggregation.
     """
-    best = cleaned.groupBy("order_id").agg(F.max(_packed(F.col("timestamp"), F.col("status"))).alias("best"),
-                                           F.count(F.lit(1)).alias("events"))
+    return cleaned.select("order_id", _packed(F.col("timestamp"), F.col("status")).alias("best"),
+                          F.lit(1).cast("bigint").alias("events"),
+                          F.when(F.col("status") == "Delivered", F.col("timestamp")).alias("delivered_at"))
+
+
+def merge_progress(progress: DataFrame) -> DataFrame:
+    """One row per order from progress over separate events."""
+    return progress.groupBy("order_id").agg(F.max("best").alias("best"), F.sum("events").alias("events"),
+                                            F.min("delivered_at").alias("delivered_at"))
+
+
+def latest_status(progress: DataFrame) -> DataFrame:
+    """The status that each order's progress ends with."""
     status, when = _unpack(F.col("best"))
-    return best.select("order_id", status.alias("status"), when.alias("status_time"), "events")
+    return progress.select("order_id", status.alias("status"), when.alias("status_time"), "events")
+
+
+def current_status(cleaned: DataFrame) -> DataFrame:
+    """Latest status per order by event time; ties go to the later step."""
+    return latest_status(merge_progress(event_progress(cleaned)))
 
 
 def delivery_durations(cleaned: DataFrame) -> DataFrame:

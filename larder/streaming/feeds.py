@@ -8,17 +8,20 @@ progress in a checkpoint folder and writes with exactly-once effect:
 * the other jobs use ``foreachBatch`` and write each micro-batch into its own
   ``batch=<id>`` folder of an append-only log, replacing that folder on a
   replay, so a stop and restart neither loses nor doubles rows.  Readers
-  resolve the log into the current table (first landing per order, latest
-  status per order, distinct orders per hour, delivery time per order).
+  resolve the log into the current table (first landing per order, distinct
+  orders per hour);
+* the status feed also keeps a table with one row per order current (see
+  ``larder.streaming.keyed``), so that no reader goes through all events.
 
 No job uses a watermark, so nothing is ever too late and one event with a wrong
 future time harms no other.  Copies are recognised in the log itself: it is
 partitioned by the day of the event, and a micro-batch is compared only with
-the days it touches.
+the days that it holds.
 """
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +32,7 @@ from larder.operators import landing as landing_ops
 from larder.operators import orders as order_ops
 from larder.operators import status as st
 from larder.operators.rows import first_per_key_agg, keep_first
+from larder.streaming import keyed
 from larder.tables import FOOD_ORDERS, LANDING_RECORDS, ORDER_STATUS, USER_DOCS, columns_of
 
 LOG_PARTITION = "batch"
@@ -50,36 +54,40 @@ def _run(writer, available_now: bool = True):
 
 
 def _log_new(stream: DataFrame, log_path: str, schema: str, keys: list[str], day: str, checkpoint: str,
-             available_now: bool, prepare: Callable[[DataFrame], DataFrame], landed: str | None = None):
+             available_now: bool, prepare: Callable[[DataFrame], DataFrame], landed: str | None = None,
+             then: Callable[[DataFrame, int], None] | None = None):
     """Log the rows of each micro-batch that no earlier micro-batch has logged.
 
     ``prepare`` leaves one row per ``keys``.  A row is known when an earlier batch holds its
     keys on the same day of the column ``day``, landed no later if ``landed`` names a time.  Only
-    the days between the first and last of the micro-batch are read.  Earlier batches never
-    change, so a replayed batch writes the same rows again, in the same folder.
+    days that occur in the micro-batch are read.  Earlier batches never change, so a replayed
+    batch writes the same rows again, in the same folder.  ``then`` gets the logged rows and the
+    number of the batch.
     """
     match = keys + ([landed] if landed else [])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch).withColumn(LOG_DAY, F.to_date(day)).persist()
         try:
-            span = rows.agg(F.min(LOG_DAY).alias("first"), F.max(LOG_DAY).alias("last")).first()
-            known = logged_between(batch.sparkSession, log_path, schema, span.first, span.last) \
+            days = rows.agg(F.collect_set(LOG_DAY)).first()[0]
+            known = logged_on(batch.sparkSession, log_path, schema, days) \
                 .where(F.col(LOG_PARTITION) < batch_id).select(LOG_DAY, *match)
             same = [rows[c] == known[c] for c in [LOG_DAY, *keys]]
             if landed:
                 same.append(known[landed] <= rows[landed])
             (rows.join(known, same, "left_anti").hint("rebalance", F.col(LOG_DAY))
              .write.mode("overwrite").partitionBy(LOG_DAY).parquet(f"{log_path}/{LOG_PARTITION}={batch_id}"))
+            if then:
+                then(_read_log(batch.sparkSession, log_path, schema).where(F.col(LOG_PARTITION) == batch_id), batch_id)
         finally:
             rows.unpersist()
 
     return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
-def logged_between(spark: SparkSession, log_path: str, schema: str, first, last) -> DataFrame:
-    """The rows of a log whose event day lies between two days; other days' files stay unread."""
-    return _read_log(spark, log_path, f"{schema}, {LOG_DAY} date").where(F.col(LOG_DAY).between(first, last))
+def logged_on(spark: SparkSession, log_path: str, schema: str, days: list[datetime.date]) -> DataFrame:
+    """The rows of a log whose event day is one of ``days``; other days' files stay unread."""
+    return _read_log(spark, log_path, f"{schema}, {LOG_DAY} date").where(F.col(LOG_DAY).isin(days))
 
 
 def _read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
@@ -127,36 +135,43 @@ def read_first_orders(spark: SparkSession, log_path: str) -> DataFrame:
 STATUS_EVENTS = "order_id string, status string, timestamp timestamp_ntz"
 
 
-def order_status_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str,
+def order_status_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                         files_per_trigger: int | None = None, available_now: bool = True):
-    """Log each event of the status feed once, so that every order's current status can be read.
+    """Keep every order's current status, number of events and delivery time in ``target``.
 
-    Status names are canonicalised; events without a time or a known status are dropped.
+    Status names are canonicalised; events without a time or a known status are dropped.  The
+    folder ``events`` logs each event once, ``orders`` is the table with one row per order.
     """
+    def update(new_events: DataFrame, batch_id: int) -> None:
+        keyed.add_batch(st.event_progress(new_events), batch_id, f"{target}/orders", st.PROGRESS, st.merge_progress)
+
     def events(batch: DataFrame) -> DataFrame:
         return st.clean(batch).select("order_id", "status", "timestamp")
 
     stream = _source(spark, source, ORDER_STATUS, files_per_trigger)
-    return _log_new(stream, log_path, STATUS_EVENTS, ["order_id", "status", "timestamp"], "timestamp",
-                    checkpoint, available_now, events)
+    return _log_new(stream, f"{target}/events", STATUS_EVENTS, ["order_id", "status", "timestamp"], "timestamp",
+                    checkpoint, available_now, events, then=update)
+
+
+def _order_progress(spark: SparkSession, target: str) -> DataFrame:
+    return keyed.read_table(spark, f"{target}/orders", st.PROGRESS, st.merge_progress)
 
 
-def read_current_status(spark: SparkSession, log_path: str) -> DataFrame:
-    """The target: current status per order over all events so far."""
-    return st.current_status(_read_log(spark, log_path, STATUS_EVENTS).drop(LOG_PARTITION))
+def read_current_status(spark: SparkSession, target: str) -> DataFrame:
+    """Current status per order over all events so far."""
+    return st.latest_status(_order_progress(spark, target))
 
 
 # Orders followed to the door ------------------------------------------------------
 
-def read_deliveries(spark: SparkSession, order_log: str, status_log: str) -> DataFrame:
-    """Delivery time of each order, from the logs that the order and the status stream keep.
+def read_deliveries(spark: SparkSession, order_log: str, status_target: str) -> DataFrame:
+    """Delivery time of each order, from what the order and the status stream keep.
 
     The first landing of an order meets its earliest Delivered event, whichever came first.
     ``minutes`` is the time since the order was placed.  Orders without such an event, and
     events of unknown orders, give no row.
     """
-    delivered = (_read_log(spark, status_log, STATUS_EVENTS).where(F.col("status") == "Delivered")
-                 .groupBy("order_id").agg(F.min("timestamp").alias("delivered_at")))
+    delivered = _order_progress(spark, status_target).where("delivered_at is not null").select("order_id", "delivered_at")
     return (read_first_orders(spark, order_log).join(delivered, "order_id")
             .select("order_id", "restaurant_cnpj", "driver_license_number", "order_date", "delivered_at",
                     temporal.minutes_between(F.col("order_date"), F.col("delivered_at")).alias("minutes")))

@@ -116,8 +116,8 @@ def test_late_and_future_rows_lose_nothing(spark):
         "a": at(2024, 5, 1, 10), "b": at(2024, 5, 1, 10), "c": at(2024, 5, 2, 1), "d": at(2024, 5, 20)}
     assert {r.window_start: r.orders for r in feeds.read_hourly_orders(spark, f"{base}/hours").collect()} == {
         at(2024, 5, 1, 9): 1, at(2030, 1, 1): 1, at(2024, 5, 2): 1, at(2024, 4, 1, 9): 1}
-    # A micro-batch of early May reads neither April's files nor those of 2030.
-    few = feeds.logged_between(spark, f"{base}/log", FOOD_ORDERS, datetime.date(2024, 5, 1), datetime.date(2024, 5, 2))
+    # A micro-batch with one event of early May and one of 2031 reads nothing between them.
+    few = feeds.logged_on(spark, f"{base}/log", FOOD_ORDERS, [datetime.date(2024, 5, d) for d in (1, 2)] + [datetime.date(2031, 1, 1)])
     plan = few._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "log_day" in plan.split("PartitionFilters")[1].split("]")[0]
     assert {r.order_id for r in few.collect()} == {"a", "c"}
