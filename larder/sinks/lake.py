@@ -8,10 +8,17 @@ import re
 from pyspark.sql import DataFrame
 
 
+# Schemes that lead to the same store.
+_ALIASES = {"s3a": "s3", "s3n": "s3", "webhdfs": "hdfs", "swebhdfs": "hdfs", "abfss": "abfs", "wasbs": "wasb"}
+
+
 def _norm(path: str) -> tuple[str, str]:
     """The store of a path, empty where it names none or the local disk, and its plain folder."""
     scheme, host, folder = re.fullmatch(r"(?:([A-Za-z][\w+.-]+):(?://([^/]*))?)?(.*)", path, re.DOTALL).groups()
-    store = "" if scheme in (None, "file") else f"{scheme}://{host or ''}"
+    scheme = (scheme or "file").lower()
+    # Ports are left out: one store may be named with and without its default port.
+    host = re.sub(r":\d*$", "", host or "").lower()
+    store = "" if scheme == "file" else f"{_ALIASES.get(scheme, scheme)}://{host}"
     return store, "/" + posixpath.abspath(folder).strip("/")
 
 

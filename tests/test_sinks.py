@@ -49,6 +49,17 @@ def test_silver_guards_and_empty_input(spark):
     refuse_overlap("/a/b", "/a/bc")
 
 
+@pytest.mark.parametrize("source, destination", [
+    ("s3://b/x", "s3a://b/x"), ("hdfs://nn/x", "hdfs://nn:8020/x/y"), ("HDFS://NN/x", "hdfs://nn/x"), ("/x", "file:///x"),
+    ("s3://b/x", "/x")])
+def test_one_folder_by_two_names_overlaps(source, destination):
+    for a, b in ((source, destination), (destination, source)):
+        with pytest.raises(ValueError):
+            refuse_overlap(a, b)
+    refuse_overlap("s3://b/x", "s3a://c/x")
+    refuse_overlap("hdfs://nn/x", "s3://nn/x")
+
+
 def test_silver_batch_step(spark):
     root = data_dir("odd")
     step = warehouse.batch_step(lambda pdf: pdf.assign(total_amount=pdf["total_amount"] * 2), FOOD_ORDERS)
