@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -89,6 +90,18 @@ def test_crowds_of_edited_copies(spark, monkeypatch):
     assert sorted(found) == sorted(smallest_linked(texts))
 
 
+def test_texts_made_of_common_passages(spark, monkeypatch):
+    """Every passage is in many texts, so that similar ones meet in crowds only, and seldom as neighbours."""
+    monkeypatch.setattr(similar, "COMMON", 4)
+    draw = random.Random(5)
+    passages = [" ".join(f"p{i}_{k}" for k in range(20 + i % 3)) for i in range(14)]
+    texts = [(i, " ".join(passages[k] for k in sorted(draw.sample(range(14), draw.choice((11, 12)))))) for i in range(60)]
+    expected = smallest_linked(texts)
+    assert 1 < len({r[2] for r in expected}) < len(texts)
+    found = [tuple(r) for r in similar_documents(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()]
+    assert sorted(found) == sorted(expected)
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(101, 100), (102, 101), (7, 7)]
     for task_links in (1_000_000, 5):  # joined in one task, and in steps across many
