@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from larder.operators import prices
 from larder.operators.rows import dense_ordinal
 from larder.plans.api import PRICE_TIER_SQL
+from larder.session import cut_lineage
 from larder.streaming.feeds import LOG_PARTITION, _run, _source
 from larder.tables import API_RESPONSES
 
@@ -26,6 +27,18 @@ SELECT response_id, requested_at, usd, previous_tier, tier FROM (
 WHERE tier <> previous_tier"""
 
 
+def usable_replies(replies: DataFrame, asset: str) -> DataFrame:
+    """The replies on ``asset`` that hold a usable price, with its tier.
+
+    Reading the bodies is most of the work, so they are spread over all tasks, however few files
+    they came in, and prices are stored before any condition on them would read a body again.
+    """
+    tasks = 3 * replies.sparkSession.sparkContext.defaultParallelism
+    spread = replies.where(F.col("asset") == asset).repartition(tasks, "response_id", "requested_at")
+    priced = cut_lineage(prices.asset_prices(spread, asset))
+    return priced.withColumn("tier", prices.tier(F.col("usd"))).where("tier is not null")
+
+
 def in_sequence(replies: DataFrame, before: DataFrame) -> DataFrame:
     """Usable replies numbered in the order of their requests, after the one ``before`` them.
 
@@ -51,7 +64,7 @@ def tier_alerts(spark: SparkSession, source: str, target: str, checkpoint: str,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        tiers = prices.asset_prices(batch, asset).withColumn("tier", prices.tier(F.col("usd"))).where("tier is not null")
+        tiers = usable_replies(batch, asset)
         last = (session.read.schema(REPLY).parquet(f"{target}/last/{LOG_PARTITION}={batch_id - 1}") if batch_id
                 else session.createDataFrame([], REPLY))
         sequence = in_sequence(tiers, last)

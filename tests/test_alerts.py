@@ -6,9 +6,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from larder.streaming.alerts import TIER_ALERTS_SQL, read_alerts, tier_alerts
+from larder.streaming.alerts import TIER_ALERTS_SQL, read_alerts, tier_alerts, usable_replies
 from larder.tables import API_RESPONSES, read_table
 from tests.conftest import assert_matches_sql, data_dir
+from tests.test_plans import executed_plan
 
 START = datetime(2026, 9, 1)
 
@@ -39,3 +40,10 @@ def test_alerts_match_sql(spark, tmp_path):
     read_table(spark, root, "api_responses").orderBy("requested_at").write.parquet(f"{tmp_path}/source")
     tier_alerts(spark, f"{tmp_path}/source", f"{tmp_path}/target", f"{tmp_path}/checkpoint")
     assert_matches_sql(read_alerts(spark, f"{tmp_path}/target"), TIER_ALERTS_SQL, root)
+
+
+def test_bodies_are_read_once(spark):
+    rows = spark.createDataFrame([reply(0, 41000), reply(1, "null"), reply(2, 90000, "ethereum")], API_RESPONSES)
+    found = usable_replies(rows, "bitcoin")
+    assert [(r.response_id, r.usd, r.tier) for r in found.collect()] == [(0, 41000.0, "medium")]
+    assert "json" not in executed_plan(found).lower()
