@@ -91,7 +91,8 @@ def latest_status(progress: DataFrame) -> DataFrame:
 
 def current_status(cleaned: DataFrame) -> DataFrame:
     """Latest status per order by event time; ties go to the later step."""
-    return latest_status(merge_progress(event_progress(cleaned)))
+    events = event_progress(cleaned)
+    return latest_status(events.groupBy("order_id").agg(F.max("best").alias("best"), F.count("*").alias("events")))
 
 
 def delivery_durations(cleaned: DataFrame) -> DataFrame:
